@@ -70,3 +70,42 @@ def filter_project(df: DataFrame, predicate: Column | None, columns: list[Column
     if predicate is not None:
         df = df.where(predicate)
     return df.select(*columns)
+
+
+def _raw_select_sql() -> str:
+    cols = []
+    for name in schemas.RAW_COLUMNS + ["src_file", "landed_at"]:
+        if name in schemas.DOUBLE_COLUMNS:
+            cols.append(f'CASE WHEN isnan("{name}") THEN NULL ELSE "{name}" END AS "{name}"')
+        else:
+            cols.append(f'"{name}"')
+    return ",\n         ".join(cols)
+
+
+def _clean_sql(source: str) -> str:
+    return f"""
+  SELECT r.*,
+         COALESCE(s.state_code, 'Other') AS usa_states,
+         COALESCE(c.country_name, 'Other') AS country,
+         TIMESTAMP '1960-01-01' + to_microseconds(CAST(round(r.arrdate * 86400000000) AS BIGINT)) AS converted_date,
+         strftime(TIMESTAMP '1960-01-01' + to_microseconds(CAST(round(r.arrdate * 86400000000) AS BIGINT)), '%Y-%m-%d') AS string_date,
+         CAST(trunc(r.i94yr) AS BIGINT) AS year,
+         CAST(trunc(r.i94mon) AS BIGINT) AS month,
+         COALESCE(CAST(trunc(r.i94res) AS BIGINT), -1) AS country_code
+  FROM {source} r
+  LEFT JOIN state_codes s ON r.i94addr = s.state_code
+  LEFT JOIN country_codes c ON r.i94res = CAST(c.country_code AS DOUBLE)"""
+
+
+# Reference SQL (DuckDB, over views named after the input tables): raw rows
+# with NaN as NULL, the latest version of every record, and both cleaned.
+# Each is a list of WITH-clause entries that report queries build on.
+RAW_ROWS_SQL = f"raw_rows AS (\n  SELECT {_raw_select_sql()}\n  FROM arrivals)"
+CURRENT_ROWS_SQL = (
+    "current_rows AS (\n  SELECT * EXCLUDE (_rn) FROM (\n    SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY "
+    "landed_at DESC, src_file DESC, "
+    + ", ".join(f'"{c}" ASC NULLS FIRST' for c in schemas.RAW_COLUMNS)
+    + ") AS _rn\n    FROM raw_rows WHERE cicid IS NOT NULL) WHERE _rn = 1)")
+CLEANED_ROWS_SQL = f"cleaned_rows AS ({_clean_sql('raw_rows')})"
+CURRENT_CLEANED_SQL = f"current_cleaned AS ({_clean_sql('current_rows')})"
+CLEANING_CTES_SQL = "WITH " + ",\n".join([RAW_ROWS_SQL, CURRENT_ROWS_SQL, CLEANED_ROWS_SQL, CURRENT_CLEANED_SQL])

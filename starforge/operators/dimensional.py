@@ -37,17 +37,19 @@ def new_rows(incoming: DataFrame, existing: DataFrame, key: str,
 
 
 def surrogate_keys(new: DataFrame, order_by: list[str], id_col: str, start: Column | int,
-                   single_task_rows: int = 1_000_000) -> DataFrame:
+                   partitioned: bool = False) -> DataFrame:
     """Give each row of ``new`` a consecutive integer id after ``start``, in ``order_by`` order.
 
-    A batch of at most ``single_task_rows`` new keys (checked) is numbered by
-    one ordered window. Larger batches are range partitioned on the order
-    columns; each partition counts its rows, the counts become running
-    offsets (one small row per partition) and every row gets
-    ``start + offset + position``, so no single task holds all rows.
+    By default one ordered window numbers the rows: right for the new keys
+    of a dimension over a bounded domain (visa types, days, codes), which
+    stay in the thousands however many arrivals a batch holds. With
+    ``partitioned=True`` rows are range partitioned on the order columns;
+    each partition counts its rows, the counts become running offsets (one
+    small row per partition) and every row gets ``start + offset +
+    position``, so no single task holds all rows.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if new.limit(single_task_rows + 1).count() <= single_task_rows:
+    if not partitioned:
         position = F.row_number().over(Window.orderBy(*order_by))
         return new.withColumn(id_col, (start_col + position).cast("int"))
     ranged = new.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
@@ -87,37 +89,33 @@ class DimensionSpec:
     attrs: list[str] = field(default_factory=list)
     id_col: str | None = None     # None when the natural key is the id
     columns: list[str] = field(default_factory=list)   # stored column order
+    default: dict | None = None   # member added once, on the first load, after the batch's keys
+    large: bool = False           # number new keys with range-partitioned offsets
 
 
 def load_dimension(spec: DimensionSpec, candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """New rows for one dimension: unseen keys only, ids after the stored ones.
 
     ``candidates`` holds the key and attribute columns under the dimension's
-    names, repeats allowed. NULL keys are never stored.
+    names, repeats allowed. NULL keys are never stored. A default member is
+    added only while the stored dimension is empty and takes the id after
+    the batch's own new keys.
     """
-    per_key = one_per_key(candidates, spec.key, spec.attrs)
+    per_key = one_per_key(candidates, spec.key, spec.attrs).withColumn("_default", F.lit(False))
+    if spec.default is not None:
+        first_load = existing.select(F.count(F.lit(1))).scalar() == 0
+        member = per_key.sparkSession.createDataFrame(
+            [tuple(spec.default[c] for c in [spec.key, *spec.attrs])], [spec.key, *spec.attrs])
+        member = (member.where(first_load).withColumn("_default", F.lit(True))
+                  .join(per_key.select(spec.key), spec.key, "left_anti"))
+        per_key = per_key.unionByName(member)
     fresh = new_rows(per_key, existing, spec.key)
     if spec.id_col is not None:
-        fresh = surrogate_keys(fresh, [spec.key], spec.id_col, max_id(existing, spec.id_col))
+        fresh = surrogate_keys(fresh, ["_default", spec.key], spec.id_col, max_id(existing, spec.id_col),
+                               partitioned=spec.large)
     return fresh.select(*spec.columns)
 
 
-def default_member(dim: DataFrame, new: DataFrame, spec: DimensionSpec, row: dict) -> DataFrame:
-    """The default member (e.g. state ``Other``), to append on the first load only.
-
-    Empty unless the stored dimension is empty and the batch did not already
-    bring that key; its id follows the batch's new ids.
-    """
-    spark = new.sparkSession
-    member = spark.createDataFrame([tuple(row[c] for c in spec.columns if c != spec.id_col)],
-                                   [c for c in spec.columns if c != spec.id_col])
-    first_load = dim.select(F.count(F.lit(1))).scalar() == 0
-    taken = new.select(spec.key).unionByName(dim.select(spec.key))
-    member = new_rows(member.where(first_load), taken, spec.key)
-    next_id = max_id(dim, spec.id_col) + new.select(F.count(F.lit(1))).scalar() + 1
-    return member.withColumn(spec.id_col, next_id.cast("int")).select(*spec.columns)
-
-
 def join_dimension(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: list[str],
                    how: str = "inner") -> DataFrame:
     """Join a (size-checked, broadcast) dimension on its natural key and take some columns."""

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.config import bounded_broadcast
-from starforge.operators.dimensional import (DimensionSpec, default_member, load_dimension,
-                                             new_rows)
+from starforge.operators.dimensional import DimensionSpec, load_dimension, new_rows
 
 VISA = DimensionSpec("dim_visa", key="visa_type", id_col="visa_id",
                      columns=["visa_id", "visa_type"])
@@ -21,9 +20,9 @@ DATE = DimensionSpec("dim_date", key="immigration_date", attrs=["year", "month"]
                      columns=["date_id", "immigration_date", "month", "year"])
 COUNTRY = DimensionSpec("dim_country", key="country_id", attrs=["country"],
                         columns=["country_id", "country"])
-STATE = DimensionSpec("dim_usa_state", key="state_code", attrs=["state"], id_col="usa_state_id",
-                      columns=["usa_state_id", "state_code", "state"])
 OTHER_STATE = {"state_code": "Other", "state": "Other"}
+STATE = DimensionSpec("dim_usa_state", key="state_code", attrs=["state"], id_col="usa_state_id",
+                      columns=["usa_state_id", "state_code", "state"], default=OTHER_STATE)
 
 REJECT_REASONS = ["null_cicid", "null_visatype", "null_date", "unknown_state"]
 
@@ -86,8 +85,7 @@ def new_country_rows(staged: DataFrame, dim_country: DataFrame) -> DataFrame:
 
 def new_state_rows(demographics: DataFrame, dim_state: DataFrame) -> DataFrame:
     """Unseen demographics state codes, then the ``Other`` member on the first load."""
-    fresh = load_dimension(STATE, demographics.select("state_code", "state"), dim_state)
-    return fresh.unionByName(default_member(dim_state, fresh, STATE, OTHER_STATE))
+    return load_dimension(STATE, demographics.select("state_code", "state"), dim_state)
 
 
 def classify(staged: DataFrame, dim_state: DataFrame) -> DataFrame:
@@ -112,8 +110,8 @@ def resolve_ids(accepted: DataFrame, dim_visa: DataFrame, dim_date: DataFrame) -
                     "usa_state_id", "date_id", "visa_id"))
 
 
-def fact_candidates(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
-    """(per-record candidates, rejects) for a staged batch against loaded dimensions.
+def fact_candidates(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(classified rows, per-record candidates, rejects) for a staged batch.
 
     Candidates hold one row per accepted ``cicid`` with ``n`` = its accepted
     rows and the smallest id tuple (country, state, date, visa).
@@ -124,7 +122,7 @@ def fact_candidates(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame
     best = F.min(F.struct("country_id", "usa_state_id", "date_id", "visa_id")).alias("_ids")
     per_record = (ids.groupBy("cicid").agg(F.count(F.lit(1)).alias("n"), best)
                   .select("cicid", "n", "_ids.*"))
-    return per_record, rejects
+    return classified, per_record, rejects
 
 
 def new_fact_rows(per_record: DataFrame, fact: DataFrame) -> DataFrame:
@@ -139,33 +137,18 @@ def flag_stored(per_record: DataFrame, fact: DataFrame) -> DataFrame:
             .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False))))
 
 
-def load_report(staged: DataFrame, flagged: DataFrame, rejects: DataFrame) -> DataFrame:
+def load_report(classified: DataFrame, flagged: DataFrame) -> DataFrame:
     """One row classing every staged row: rejected, duplicate, already loaded or inserted.
 
-    ``flagged`` is the per-record candidates with their ``stored`` flag.
+    ``classified`` is the staged batch with its reject reasons; ``flagged``
+    the per-record candidates with their ``stored`` flag.
     """
+    staged = classified.agg(F.count(F.lit(1)).alias("staged_rows"),
+                            F.count_if(F.col("reason").isNotNull()).alias("rejected_rows"))
     counts = flagged.agg(
-        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).alias("duplicate_rows"),
+        (F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
         F.count_if(F.col("stored")).alias("already_loaded_rows"),
         F.count_if(~F.col("stored")).alias("inserted_rows"))
-    return counts.select(
-        staged.select(F.count(F.lit(1))).scalar().alias("staged_rows"),
-        rejects.select(F.count(F.lit(1))).scalar().alias("rejected_rows"),
-        F.col("duplicate_rows").cast("long"), F.col("already_loaded_rows"), F.col("inserted_rows"))
-
-
-def build_star(staged: DataFrame, demographics: DataFrame, star: Star) -> tuple[Star, DataFrame, DataFrame]:
-    """Load one staged batch into ``star`` lazily: (new star, per-record candidates, rejects).
-
-    Dimensions load before the fact; the fact sees the loaded dimensions.
-    """
-    dims = Star(
-        dim_visa=star.dim_visa.unionByName(new_visa_rows(staged, star.dim_visa)),
-        dim_date=star.dim_date.unionByName(new_date_rows(staged, star.dim_date)),
-        dim_usa_state=star.dim_usa_state.unionByName(new_state_rows(demographics, star.dim_usa_state)),
-        dim_country=star.dim_country.unionByName(new_country_rows(staged, star.dim_country)),
-        fact_immigration=star.fact_immigration,
-    )
-    per_record, rejects = fact_candidates(staged, dims)
-    fact = star.fact_immigration.unionByName(new_fact_rows(per_record, star.fact_immigration))
-    return Star(dims.dim_visa, dims.dim_date, dims.dim_usa_state, dims.dim_country, fact), per_record, rejects
+    return staged.unionByName(counts, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ["staged_rows", "rejected_rows", "duplicate_rows",
+                                       "already_loaded_rows", "inserted_rows"]])

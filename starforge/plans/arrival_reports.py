@@ -15,7 +15,7 @@ from starforge.config import bounded_broadcast
 from starforge.functions.codes import number_text
 from starforge.functions.dates import date_to_string, not_nan, parse_mmddyyyy, sas_whole_day
 from starforge.operators import quality, versions
-from starforge.operators.cleaning import clean_arrivals
+from starforge.operators.cleaning import CLEANING_CTES_SQL, clean_arrivals
 from starforge.operators.dimensional import new_rows
 from starforge.operators.ranking import group_count, share_of_group, top_per_group
 from starforge.plans.common import cleaned_arrivals, current_cleaned, inputs
@@ -350,3 +350,137 @@ def land_arrivals_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All arrivals cleaned (the rows landing writes), without writing them."""
     t = inputs(spark, tables_dir)
     return clean_arrivals(t.arrivals, t.state_codes, t.country_codes)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RAW = ", ".join(f'"{c}"' for c in schemas.RAW_COLUMNS)
+_CTES = CLEANING_CTES_SQL
+
+PRIMARY_KEY_CHECK_SQL = """
+SELECT cicid, count(*) AS n FROM arrivals GROUP BY cicid HAVING count(*) > 1 OR cicid IS NULL"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL"
+    + (f" OR isnan(\"{c}\")" if c in schemas.DOUBLE_COLUMNS else "") + ") AS null_count FROM arrivals"
+    for c in schemas.RAW_COLUMNS + ["src_file", "landed_at"])
+
+EXACT_DUPLICATE_ARRIVALS_SQL = f"""
+WITH versions AS (
+  SELECT {_RAW}, count(*) AS n FROM arrivals WHERE cicid IS NOT NULL GROUP BY ALL),
+per_record AS (
+  SELECT cicid, sum(n) - count(*) AS extra_copies FROM versions GROUP BY cicid)
+SELECT p.cicid, p.extra_copies, f.files
+FROM per_record p
+JOIN (SELECT cicid, count(DISTINCT src_file) AS files FROM arrivals WHERE cicid IS NOT NULL GROUP BY cicid) f
+  USING (cicid)
+WHERE p.extra_copies > 0"""
+
+CONFLICTING_ARRIVAL_RECORDS_SQL = f"""
+WITH versions AS (
+  SELECT {_RAW}, count(*) AS n, min(landed_at) AS lo, max(landed_at) AS hi
+  FROM arrivals WHERE cicid IS NOT NULL GROUP BY ALL)
+SELECT cicid, count(*) AS versions, sum(n) AS copies, min(lo) AS first_landed_at, max(hi) AS last_landed_at
+FROM versions GROUP BY cicid HAVING count(*) >= 2"""
+
+REPEAT_ADMISSION_NUMBERS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT admnum, cicid FROM arrivals
+  WHERE admnum IS NOT NULL AND NOT isnan(admnum) AND cicid IS NOT NULL AND NOT isnan(cicid))
+SELECT admnum, count(*) AS records, min(cicid) AS first_cicid, max(cicid) AS last_cicid
+FROM pairs GROUP BY admnum HAVING count(*) >= 2"""
+
+FIRST_SEEN_VISA_TYPES_SQL = """
+SELECT visatype, count(*) AS rows,
+       strftime(min(DATE '1960-01-01' + CAST(floor(CASE WHEN isnan(arrdate) THEN NULL ELSE arrdate END) AS INTEGER)), '%Y-%m-%d') AS first_arrival,
+       min(landed_at) AS first_landed_at
+FROM arrivals WHERE visatype IS NOT NULL GROUP BY visatype"""
+
+EXTRACT_INVENTORY_SQL = """
+WITH d AS (
+  SELECT *, DATE '1960-01-01' + CAST(floor(CASE WHEN isnan(arrdate) THEN NULL ELSE arrdate END) AS INTEGER) AS day
+  FROM arrivals)
+SELECT src_file, min(landed_at) AS landed_at, count(*) AS rows, count(DISTINCT cicid) AS distinct_cicid,
+       count(*) FILTER (WHERE cicid IS NULL) AS null_cicid_rows,
+       strftime(min(day), '%Y-%m-%d') AS first_arrival, strftime(max(day), '%Y-%m-%d') AS last_arrival,
+       count(*) FILTER (WHERE CAST(landed_at AS DATE) - day > 40) AS late_rows
+FROM d GROUP BY src_file"""
+
+UPSERT_CURRENT_ARRIVALS_SQL = f"{_CTES}\nSELECT {_RAW}, src_file, landed_at FROM current_rows"
+
+DAILY_ARRIVALS_BY_PORT_SQL = f"""{_CTES}
+SELECT i94port, string_date, count(*) AS arrivals FROM current_cleaned
+WHERE string_date IS NOT NULL GROUP BY ALL"""
+
+ROLLING_7DAY_BY_PORT_SQL = f"""{_CTES},
+daily AS (SELECT i94port, string_date, count(*) AS arrivals FROM current_cleaned
+          WHERE string_date IS NOT NULL GROUP BY ALL)
+SELECT a.i94port, a.string_date, a.arrivals, sum(b.arrivals) AS arrivals_7d
+FROM daily a JOIN daily b
+  ON a.i94port IS NOT DISTINCT FROM b.i94port
+ AND CAST(b.string_date AS DATE) BETWEEN CAST(a.string_date AS DATE) - 6 AND CAST(a.string_date AS DATE)
+GROUP BY a.i94port, a.string_date, a.arrivals"""
+
+PORT_TO_STATE_FLOWS_SQL = f"""{_CTES}
+SELECT i94port, usa_states, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY i94port) AS port_share
+FROM current_cleaned GROUP BY i94port, usa_states"""
+
+GENDER_MIX_BY_VISA_SQL = f"""{_CTES}
+SELECT visatype, gender, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY visatype) AS share
+FROM current_cleaned GROUP BY visatype, gender"""
+
+WEEKDAY_PROFILE_BY_VISA_SQL = f"""{_CTES}
+SELECT visatype, CAST(isodow(converted_date) AS INTEGER) AS weekday, count(*) AS arrivals
+FROM current_cleaned WHERE converted_date IS NOT NULL GROUP BY ALL"""
+
+AGE_BANDS_BY_COUNTRY_SQL = f"""{_CTES}
+SELECT country_code,
+       CASE WHEN i94bir IS NULL OR i94bir < 0 THEN 'unknown'
+            WHEN i94bir >= 90 THEN '90+'
+            ELSE CAST(CAST(floor(i94bir / 10) * 10 AS INTEGER) AS VARCHAR) || '-'
+                 || CAST(CAST(floor(i94bir / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END AS band,
+       count(*) AS arrivals
+FROM current_cleaned GROUP BY ALL"""
+
+CITIZENSHIP_RESIDENCE_MISMATCH_SQL = f"""{_CTES}
+SELECT i94cit, i94res, count(*) AS arrivals FROM current_cleaned
+WHERE i94cit IS NOT NULL AND i94res IS NOT NULL AND i94cit <> i94res GROUP BY ALL"""
+
+STAY_LENGTH_BY_VISA_SQL = f"""{_CTES}
+SELECT visatype, count(*) AS stays, avg(depdate - arrdate) AS mean_days,
+       quantile_cont(depdate - arrdate, 0.5) AS median_days, max(depdate - arrdate) AS max_days
+FROM current_cleaned
+WHERE depdate IS NOT NULL AND arrdate IS NOT NULL AND depdate >= arrdate GROUP BY visatype"""
+
+_UNTIL = ("CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') "
+          "THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END")
+
+OVERSTAYS_SQL = f"""{_CTES},
+d AS (SELECT cicid, visatype, {_UNTIL} AS until,
+             DATE '1960-01-01' + CAST(floor(depdate) AS INTEGER) AS dep FROM current_cleaned)
+SELECT cicid, visatype, strftime(until, '%Y-%m-%d') AS admitted_until, CAST(dep - until AS INTEGER) AS days_over
+FROM d WHERE until IS NOT NULL AND dep IS NOT NULL AND dep > until"""
+
+OPEN_STAYS_BY_VISA_SQL = f"""{_CTES},
+d AS (SELECT visatype, depdate, {_UNTIL} AS until FROM current_cleaned)
+SELECT visatype, count(*) AS open_stays, strftime(min(until), '%Y-%m-%d') AS oldest_until
+FROM d WHERE depdate IS NULL AND until < DATE '2018-01-01' GROUP BY visatype"""
+
+ARRIVALS_PER_CAPITA_BY_STATE_SQL = f"""{_CTES},
+cities AS (SELECT city, state_code, max(total_population) AS total_population
+           FROM demographics WHERE state_code IS NOT NULL GROUP BY ALL),
+pop AS (SELECT state_code, CAST(sum(total_population) AS BIGINT) AS population FROM cities GROUP BY ALL),
+arr AS (SELECT usa_states AS state_code, count(*) AS arrivals FROM current_cleaned GROUP BY ALL)
+SELECT s.state_code, COALESCE(a.arrivals, 0) AS arrivals, p.population,
+       CASE WHEN p.population > 0 THEN 1000.0 * COALESCE(a.arrivals, 0) / p.population END AS per_1000
+FROM state_codes s JOIN pop p USING (state_code) LEFT JOIN arr a USING (state_code)"""
+
+UNMAPPED_CODES_SQL = """
+SELECT 'state' AS code_type, i94addr AS raw_value, count(*) AS rows FROM arrivals
+WHERE i94addr IS NULL OR i94addr NOT IN (SELECT state_code FROM state_codes) GROUP BY ALL
+UNION ALL
+SELECT 'country', CASE WHEN r = floor(r) THEN CAST(CAST(r AS BIGINT) AS VARCHAR) ELSE CAST(r AS VARCHAR) END, count(*)
+FROM (SELECT CASE WHEN isnan(i94res) THEN NULL ELSE i94res END AS r FROM arrivals)
+WHERE r IS NULL OR r NOT IN (SELECT CAST(country_code AS DOUBLE) FROM country_codes) GROUP BY ALL"""

@@ -53,7 +53,6 @@ def star_from_empty(spark: SparkSession, tables_dir: str) -> star_ops.Star:
     t = inputs(spark, tables_dir)
     zones = Zones(new_work_dir(spark, "star"))
     store = StarStore(spark, zones.star)
-    store.create_tables()
     staged, _ = star_ops.split_staging(clean_arrivals(t.arrivals, t.state_codes, t.country_codes))
     store.overwrite("immigration_staging", staged)
     store.overwrite("usa_demographic_staging", t.demographics)

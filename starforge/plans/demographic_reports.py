@@ -83,3 +83,41 @@ def state_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_demographics(inputs(spark, tables_dir).demographics)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FOREIGN_BORN_SHARE_BY_STATE_SQL = """
+WITH cities AS (
+  SELECT city, state_code, max(foreign_born) AS foreign_born, max(total_population) AS total_population
+  FROM demographics WHERE state_code IS NOT NULL GROUP BY ALL)
+SELECT state_code, count(*) AS cities, sum(foreign_born) AS foreign_born,
+       CAST(sum(total_population) AS BIGINT) AS population,
+       sum(foreign_born) / sum(total_population) AS share
+FROM cities WHERE foreign_born IS NOT NULL AND total_population IS NOT NULL GROUP BY state_code"""
+
+STATE_DEMOGRAPHIC_PROFILE_SQL = """
+WITH cities AS (
+  SELECT city, state_code, max(total_population) AS p, max(median_age) AS age,
+         max(average_household_size) AS hh, max(number_of_veterans) AS vets
+  FROM demographics WHERE state_code IS NOT NULL GROUP BY ALL)
+SELECT state_code, count(*) AS cities, CAST(sum(p) AS BIGINT) AS population,
+       sum(p * age) FILTER (WHERE p IS NOT NULL AND age IS NOT NULL)
+         / sum(p) FILTER (WHERE p IS NOT NULL AND age IS NOT NULL) AS weighted_median_age,
+       sum(p * hh) FILTER (WHERE p IS NOT NULL AND hh IS NOT NULL)
+         / sum(p) FILTER (WHERE p IS NOT NULL AND hh IS NOT NULL) AS weighted_household_size,
+       sum(vets) AS veterans
+FROM cities GROUP BY state_code"""
+
+RACE_POPULATION_BY_STATE_SQL = """
+WITH rows_once AS (SELECT DISTINCT * FROM demographics),
+groups AS (
+  SELECT state_code, race, CAST(sum(n) AS BIGINT) AS group_population, count(*) AS cities FROM (
+    SELECT state_code, race, city, max("count") AS n FROM rows_once
+    WHERE state_code IS NOT NULL AND race IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+totals AS (
+  SELECT state_code, sum(p) AS state_pop FROM (
+    SELECT city, state_code, max(total_population) AS p FROM rows_once
+    WHERE state_code IS NOT NULL GROUP BY ALL) GROUP BY ALL)
+SELECT g.state_code, g.race, g.group_population, g.cities, g.group_population / t.state_pop AS share
+FROM groups g LEFT JOIN totals t USING (state_code)"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge import schemas
 from starforge.config import bounded_broadcast
+from starforge.operators.cleaning import CLEANING_CTES_SQL
 from starforge.operators.ranking import rank_in_group, share_of_group, top_per_group
 from starforge.operators.star import Star
 from starforge.plans.common import star_from_empty
@@ -208,3 +210,103 @@ def foreign_key_check_of(star: Star) -> DataFrame:
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return foreign_key_check_of(star_from_empty(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _too_long_sql() -> str:
+    return " OR ".join(f'COALESCE(length("{c}") > {n}, false)' for c, n in schemas.TEXT_LIMITS.items())
+
+
+# The star a first load from empty builds, stated over natural values: ids
+# are consecutive in natural-key order on a first load, so the smallest id
+# tuple of a record is its smallest (country code, state code with Other
+# last, day, visa type) tuple.
+STAR_CTES_SQL = f"""{CLEANING_CTES_SQL},
+staged_rows AS (SELECT * FROM cleaned_rows WHERE NOT ({_too_long_sql()})),
+dim_states AS (
+  SELECT state_code, CASE WHEN count(*) FILTER (WHERE state IS NULL) > 0 THEN NULL ELSE min(state) END AS state
+  FROM demographics WHERE state_code IS NOT NULL GROUP BY state_code
+  UNION ALL SELECT 'Other', 'Other'),
+dim_countries AS (SELECT country_code AS country_id, min(country) AS country FROM staged_rows GROUP BY ALL),
+dim_dates AS (
+  SELECT string_date AS immigration_date, CAST(year AS DOUBLE) AS year, CAST(month AS DOUBLE) AS month FROM (
+    SELECT string_date, year, month,
+           row_number() OVER (PARTITION BY string_date ORDER BY year ASC NULLS FIRST, month ASC NULLS FIRST) AS _rn
+    FROM staged_rows WHERE string_date IS NOT NULL) WHERE _rn = 1),
+star_facts AS (
+  SELECT cicid, CAST(country_code AS INTEGER) AS country_id, usa_states AS state_code,
+         string_date AS immigration_date, visatype AS visa_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY country_code, (usa_states = 'Other'), usa_states,
+                                 string_date, visatype) AS _rn
+    FROM staged_rows
+    WHERE cicid IS NOT NULL AND visatype IS NOT NULL AND string_date IS NOT NULL
+      AND usa_states IN (SELECT state_code FROM dim_states)) WHERE _rn = 1)"""
+
+VISA_STATE_COUNTS_SQL = f"""{STAR_CTES_SQL}
+SELECT f.visa_type, d.state, count(*) AS agg_tot
+FROM star_facts f JOIN dim_states d USING (state_code) GROUP BY ALL"""
+
+TOP_VISA_BY_STATE_SQL = f"""{STAR_CTES_SQL},
+counts AS (SELECT f.visa_type, d.state, count(*) AS agg_tot
+           FROM star_facts f JOIN dim_states d USING (state_code) GROUP BY ALL)
+SELECT state, visa_type FROM (
+  SELECT *, rank() OVER (PARTITION BY state ORDER BY agg_tot DESC) AS r FROM counts) WHERE r = 1"""
+
+VISA_RANK_BY_STATE_SQL = f"""{STAR_CTES_SQL},
+counts AS (SELECT f.visa_type, d.state, count(*) AS agg_tot
+           FROM star_facts f JOIN dim_states d USING (state_code) GROUP BY ALL)
+SELECT state, visa_type, agg_tot,
+       CAST(rank() OVER (PARTITION BY state ORDER BY agg_tot DESC) AS INTEGER) AS agg_values
+FROM counts"""
+
+MONTHLY_ARRIVALS_BY_STATE_SQL = f"""{STAR_CTES_SQL}
+SELECT state_code, substr(immigration_date, 1, 7) AS arrival_month, count(*) AS arrivals
+FROM star_facts GROUP BY ALL"""
+
+RUNNING_ARRIVALS_BY_STATE_SQL = f"""{STAR_CTES_SQL},
+daily AS (SELECT state_code, immigration_date, count(*) AS arrivals FROM star_facts GROUP BY ALL)
+SELECT state_code, immigration_date, arrivals,
+       CAST(sum(arrivals) OVER (PARTITION BY state_code ORDER BY immigration_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+FROM daily"""
+
+BUSIEST_DAY_PER_STATE_SQL = f"""{STAR_CTES_SQL},
+daily AS (SELECT state_code, immigration_date, count(*) AS arrivals FROM star_facts GROUP BY ALL)
+SELECT state_code, immigration_date, arrivals FROM (
+  SELECT *, max(arrivals) OVER (PARTITION BY state_code) AS top FROM daily) WHERE arrivals = top"""
+
+TOP_COUNTRIES_BY_STATE_SQL = f"""{STAR_CTES_SQL},
+counts AS (SELECT state_code, country_id, count(*) AS arrivals FROM star_facts GROUP BY ALL)
+SELECT state_code, country_id, c.country, arrivals, rnk FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY state_code ORDER BY arrivals DESC) AS INTEGER) AS rnk FROM counts)
+LEFT JOIN dim_countries c USING (country_id)
+WHERE rnk <= 5"""
+
+VISA_MIX_BY_COUNTRY_SQL = f"""{STAR_CTES_SQL}
+SELECT country_id, visa_type, count(*) AS arrivals,
+       count(*) / sum(count(*)) OVER (PARTITION BY country_id) AS share
+FROM star_facts GROUP BY country_id, visa_type"""
+
+STAR_WIDE_VIEW_SQL = f"""{STAR_CTES_SQL}
+SELECT f.cicid, f.visa_type, f.state_code, s.state, f.immigration_date, d.year, d.month, f.country_id, c.country
+FROM star_facts f
+JOIN dim_states s USING (state_code)
+JOIN dim_dates d USING (immigration_date)
+JOIN dim_countries c USING (country_id)"""
+
+MONTH_OVER_MONTH_BY_COUNTRY_SQL = f"""{STAR_CTES_SQL},
+monthly AS (SELECT country_id, substr(immigration_date, 1, 7) AS arrival_month, count(*) AS arrivals
+            FROM star_facts GROUP BY ALL)
+SELECT m.country_id, m.arrival_month, m.arrivals, COALESCE(p.arrivals, 0) AS prev_arrivals,
+       CASE WHEN COALESCE(p.arrivals, 0) <> 0 THEN 100.0 * (m.arrivals - p.arrivals) / p.arrivals END AS change_pct
+FROM monthly m LEFT JOIN monthly p
+  ON p.country_id = m.country_id
+ AND p.arrival_month = strftime(CAST(m.arrival_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+ARRIVALS_CUBE_SQL = f"""{STAR_CTES_SQL}
+SELECT s.state, f.visa_type, substr(f.immigration_date, 1, 7) AS arrival_month,
+       CAST(GROUPING(s.state, f.visa_type, substr(f.immigration_date, 1, 7)) AS INTEGER) AS gid,
+       count(*) AS arrivals
+FROM star_facts f JOIN dim_states s USING (state_code)
+GROUP BY CUBE (s.state, f.visa_type, substr(f.immigration_date, 1, 7))"""

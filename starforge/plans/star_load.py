@@ -112,22 +112,15 @@ def _size(store: StarStore, table: str) -> int:
     return store.read(table).count()
 
 
-def load_dimensions(store: StarStore) -> dict[str, int]:
-    """Append unseen keys of the staged batch to all four dimensions; return rows added."""
+def load_dimensions(store: StarStore) -> None:
+    """Append unseen keys of the staged batch to all four dimensions."""
     staged = store.read("immigration_staging")
     demo = store.read("usa_demographic_staging")
     star = store.star()
-    added = {}
-    for table, rows in [
-        ("dim_visa", star_ops.new_visa_rows(staged, star.dim_visa)),
-        ("dim_date", star_ops.new_date_rows(staged, star.dim_date)),
-        ("dim_country", star_ops.new_country_rows(staged, star.dim_country)),
-        ("dim_usa_state", star_ops.new_state_rows(demo, star.dim_usa_state)),
-    ]:
-        before = _size(store, table)
-        store.append(table, rows)
-        added[table] = _size(store, table) - before
-    return added
+    store.append("dim_visa", star_ops.new_visa_rows(staged, star.dim_visa))
+    store.append("dim_date", star_ops.new_date_rows(staged, star.dim_date))
+    store.append("dim_country", star_ops.new_country_rows(staged, star.dim_country))
+    store.append("dim_usa_state", star_ops.new_state_rows(demo, star.dim_usa_state))
 
 
 def load_fact(store: StarStore, zones: Zones, batch: str) -> Row:
@@ -140,11 +133,11 @@ def load_fact(store: StarStore, zones: Zones, batch: str) -> Row:
     spark = store.spark
     staged = store.read("immigration_staging")
     star = store.star()
-    per_record, rejects = star_ops.fact_candidates(staged, star)
+    classified, per_record, rejects = star_ops.fact_candidates(staged, star)
     frozen = new_work_dir(spark, "fact-candidates")
     star_ops.flag_stored(per_record, star.fact_immigration).write.parquet(frozen)
     flagged = spark.read.parquet(frozen)
-    report = star_ops.load_report(staged, flagged, rejects).first()
+    report = star_ops.load_report(classified, flagged).first()
     new_facts = flagged.where(~F.col("stored"))
     store.append("fact_immigration", new_facts.select(*schemas.FACT_SCHEMA.fieldNames()))
     (new_facts.select("cicid", F.lit(batch).alias("batch"))
@@ -167,7 +160,6 @@ def run_star_load(batch: DataFrame, demographics: DataFrame, state_codes: DataFr
     spark = batch.sparkSession
     zones = Zones(root.rstrip("/"))
     store = StarStore(spark, zones.star)
-    store.create_tables()
 
     land_arrivals_batch(batch, state_codes, country_codes, zones)
     landing.csv_land(demographics, zones.demographics_csv)
@@ -219,7 +211,6 @@ def replay_files(inputs: Inputs, root: str) -> list[tuple[Row, DataFrame, dict]]
     store = StarStore(spark, Zones(root).star)
     out = []
     for b in landing_batches(inputs.arrivals):
-        store.create_tables()
         before = {t: _size(store, t) for t in schemas.STAR_SCHEMAS}
         report = run_star_load(inputs.arrivals.where(F.col("src_file") == b.src_file), inputs.demographics,
                                inputs.state_codes, inputs.country_codes, root, batch_label=b.src_file).first()

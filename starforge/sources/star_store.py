@@ -8,6 +8,7 @@ Spark SQL as external catalog tables in a database of their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 
 from starforge import schemas
 from starforge.operators.star import Star
@@ -37,7 +38,13 @@ class StarStore:
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        """A table's rows; a table never written reads as empty."""
+        try:
+            return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], TABLES[table])
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name and casting to the declared types."""
