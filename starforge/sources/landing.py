@@ -40,8 +40,8 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def csv_land(df: DataFrame, path: str) -> None:
     """Write rows as the landed CSV copy, replacing the previous one.
 
-    Text is written exactly (commas and quotes are quoted, blanks kept);
-    NULL is an empty unquoted field and an empty string a quoted one.
+    Text is written exactly (commas and quotes are quoted, blanks kept). NULL
+    is an empty field, and an empty field reads back as NULL.
     """
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
