@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.config import bounded_broadcast
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame, key: str,
@@ -114,10 +113,3 @@ def load_dimension(spec: DimensionSpec, candidates: DataFrame, existing: DataFra
         fresh = surrogate_keys(fresh, ["_default", spec.key], spec.id_col, max_id(existing, spec.id_col),
                                partitioned=spec.large)
     return fresh.select(*spec.columns)
-
-
-def join_dimension(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, take: list[str],
-                   how: str = "inner") -> DataFrame:
-    """Join a (size-checked, broadcast) dimension on its natural key and take some columns."""
-    d = dim.select(F.col(dim_key).alias("_dk"), *take)
-    return df.join(bounded_broadcast(d), F.col(left_key) == F.col("_dk"), how).drop("_dk")

@@ -41,11 +41,6 @@ class Star:
         return getattr(self, name)
 
 
-def empty_star(spark) -> Star:
-    """A star with no rows, with the declared schemas."""
-    return Star(**{n: spark.createDataFrame([], s) for n, s in schemas.STAR_SCHEMAS.items()})
-
-
 def too_long(df: DataFrame) -> F.Column:
     """True when a text column exceeds its declared width (in characters)."""
     checks = [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in schemas.TEXT_LIMITS.items() if c in df.columns]

@@ -32,14 +32,6 @@ def current_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_arrivals(current_records(t.arrivals), t.state_codes, t.country_codes)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work folder and read it back."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def star_from_empty(spark: SparkSession, tables_dir: str) -> star_ops.Star:
     """The star one load of all arrivals builds from empty, read back from storage.
 
