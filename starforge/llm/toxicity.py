@@ -147,9 +147,11 @@ def _terms(sample: DataFrame) -> dict[str, float]:
         weight = float(np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1)))
         if weight > np.log(4) and evidence >= LEAST_EVIDENCE:
             terms[term] = weight
-    # Of word starts that the same toxic texts hold, the longest says most.
-    longer = {term[:-1]: in_toxic[term] for term in terms if len(term) > LEAST_LETTERS}
-    kept = {term: w for term, w in terms.items() if longer.get(term) != in_toxic[term]}
+    # Of word starts that nearly the same toxic texts hold, the longest says most.
+    longer: dict[str, int] = {}
+    for term in terms:
+        longer[term[:-1]] = max(longer.get(term[:-1], 0), in_toxic[term])
+    kept = {term: w for term, w in terms.items() if longer.get(term, 0) < 0.9 * in_toxic[term]}
     return dict(sorted(kept.items(), key=lambda x: (-in_toxic[x[0]] * x[1], x[0]))[:MOST_TERMS])
 
 
