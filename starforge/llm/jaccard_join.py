@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.config import bounded_broadcast
 from starforge.llm import arrow_text
 from starforge.llm.components import connected_components, store
 
@@ -101,13 +102,19 @@ def _may_link(percent: int) -> Column:
             & ((F.col("a_at") + F.col("b_at")) * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)))
 
 
-def linked_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlap, summed over the fragments, reaches the similarity."""
+def linked_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose overlap, summed over the fragments, reaches the similarity.
+
+    Only the documents of some pair are cut into fragments.
+    """
+    pairs = store(pairs.select("a", "b"), documents.sparkSession, "pairs")
+    named = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    fragments = _fragments(documents.join(named, documents["doc_id"] == named["id"], "left_semi"), size)
     left = fragments.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("held").alias("a_held"))
     right = fragments.select(F.col("id").alias("b"), F.col("n").alias("b_n"), "fragment", F.col("held").alias("b_held"))
-    return (pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
+    return (left.join(bounded_broadcast(pairs), "a").join(right, ["b", "fragment"])
             .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_held", "b_held")).alias("common"))
-            .groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("a_n").alias("a_n"), F.first("b_n").alias("b_n"))
+            .groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common"))
             .where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent)
             .select("a", "b"))
 
@@ -145,10 +152,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     nearest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
     first = several.select("a", "b", F.row_number().over(nearest).alias("k")).where(F.col("k") <= FIRST_PARTNERS)
 
-    candidates = met.select("id").distinct()
-    fragments = store(_fragments(documents.join(candidates, documents["doc_id"] == candidates["id"], "left_semi"), size),
-                      spark, "shingle-fragments")
-    first_links = store(linked_pairs(first, fragments, percent), spark, "near-links")
+    first_links = store(linked_pairs(first, documents, size, percent), spark, "near-links")
     groups = connected_components(spark, first_links)
 
     # Every other pair that could connect two groups.
@@ -159,7 +163,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     side = lambda name: apart.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "n", "at", "component")))
     rest = (side("a").join(side("b"), "shingle").where("a_component < b_component").where(_may_link(percent))
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
-    links = first_links.union(linked_pairs(rest, fragments, percent))
+    links = first_links.union(linked_pairs(rest, documents, size, percent))
     components = connected_components(spark, links)
     return (members.join(components, "node", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
