@@ -9,12 +9,13 @@ string. The ids are those of the tokenizer over the whole text.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,17 +23,24 @@ from tokenizers import Tokenizer
 from starforge.llm import arrow_text
 
 # Mean and least size of a chunk in bytes.
-CHUNK_BYTES = 512
-LEAST_CHUNK_BYTES = 128
+CHUNK_BYTES = 1024
+LEAST_CHUNK_BYTES = 256
 
-# Entries that each half of a worker's two memories holds at most.
-WORDS_HELD = 200_000
+# Chunks that each half of a worker's memory holds at most.
 CHUNKS_HELD = 12_000
 
 # A single space between two other characters always starts a new token: no
 # token holds a blank after another character, and no special token has one.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
+# The split pattern of byte-level tokenizers.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Texts that the quick encoder takes: up to this length, and without bytes
+# that start a character from U+0280 on, on whose class libraries may differ.
+QUICK_CHARS = 20_000
+QUICK_BYTE = 0xC9
+
 
 class Memory(dict):
     """A bounded memory: the recent half, and the half before it, which is dropped when the recent one is full."""
@@ -54,6 +62,24 @@ class Memory(dict):
         self[key] = value
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+
+
+def quick_encoder(definition: dict) -> tiktoken.Encoding | None:
+    """An encoder of the same vocabulary that merges by id, if the ids follow the order of the merges."""
+    vocabulary, letters = definition["model"]["vocab"], byte_letters()
+    merged = [vocabulary.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in definition["model"]["merges"]]
+    if None in merged or merged != sorted(merged):
+        return None
+    special = {t["content"] for t in definition["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkEncoder:
     """Encodes texts as the given byte-level tokenizer does, without its special-token template."""
 
@@ -61,45 +87,37 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.chunks = Memory(WORDS_HELD), Memory(CHUNKS_HELD)
-
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[int] | None:
-        """Ids of words that each follow one space; None if blanks stand beside a space."""
-        found = [self.words[w] for w in words]
-        if None in found:
-            new = list({w for w, ids in zip(words, found, strict=True) if ids is None})
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return None
-            fresh = dict(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-            for w, ids in fresh.items():
-                self.words.keep(w, ids)
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
-        return list(chain.from_iterable(found))
-
-    def _chunk(self, chunk: str) -> tuple[str, list[int] | None, str]:
+        parsed = json.loads(definition)
+        self.quick = quick_encoder(parsed)
+        self.special = [t["content"] for t in parsed["added_tokens"]]
+        self.chunks = Memory(CHUNKS_HELD)
+
+    def _encode(self, text: str, plain: bool) -> np.ndarray:
+        if plain and self.quick and len(text) <= QUICK_CHARS and not any(s in text for s in self.special):
+            return self.quick.encode_to_numpy(text)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def _chunk(self, chunk: str, plain: bool) -> tuple[str, np.ndarray | None, str]:
         """Open start, ids of what no neighbour can change, and open end; no ids if all of it is open."""
         known = self.chunks[chunk]
         if known is None:
-            words = chunk.split(" ")
-            ids = None
-            if len(words) > 2 and words[0] and words[-1] and not words[0][-1].isspace() and not words[-1][0].isspace():
-                ids = self._words(words[1:-1])
-            if ids is not None:
-                known = words[0], ids, f" {words[-1]}"
-            elif cuts := [m.start() for m in _WORD_START.finditer(chunk)]:
-                inner = [chunk[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                known = chunk[:cuts[0]], list(chain.from_iterable(self._encode(inner))), chunk[cuts[-1]:]
-            else:
+            first = _WORD_START.search(chunk)
+            if first is None:
                 known = chunk, None, ""
+            else:
+                last = chunk.rfind(" ")
+                while not _WORD_START.match(chunk, last):
+                    last = chunk.rfind(" ", 0, last)
+                known = chunk[:first.start()], self._encode(chunk[first.start():last], plain), chunk[last:]
             self.chunks.keep(chunk, known)
         return known
 
-    def encode(self, text: np.ndarray) -> list[int]:
+    def encode(self, text: np.ndarray) -> np.ndarray:
         """Ids of a text given as UTF-8 bytes."""
-        ids: list[int] = []
+        if len(text) == 0:
+            return np.empty(0, dtype=np.uint32)
+        plain = bool(text.max() <= QUICK_BYTE)
+        ids: list[np.ndarray] = []
         open_end: list[str] = []
         start = 0
         for cut in arrow_text.content_cuts(text, CHUNK_BYTES, LEAST_CHUNK_BYTES).tolist():
@@ -107,14 +125,13 @@ class ChunkEncoder:
                 cut += 1
             if cut <= start:
                 continue
-            first, inner, last = self._chunk(text[start:cut].tobytes().decode())
+            first, inner, last = self._chunk(text[start:cut].tobytes().decode(), plain)
             start = cut
             open_end.append(first)
             if inner is not None:
-                ids += self._encode(["".join(open_end)])[0]
-                ids += inner
+                ids += [self._encode("".join(open_end), plain), inner]
                 open_end = [last]
-        return ids + self._encode(["".join(open_end)])[0]
+        return np.concatenate([*ids, self._encode("".join(open_end), plain)])
 
 
 def encode_documents(documents: DataFrame, definition: str, decode: bool = True) -> DataFrame:
@@ -131,10 +148,10 @@ def encode_documents(documents: DataFrame, definition: str, decode: bool = True)
         encoder = ChunkEncoder(definition)
         for batch in batches:
             for rows in by_size(batch):
-                ids = [encoder.encode(text) for text in arrow_text.utf8_rows(rows.column(1))]
+                ids = [encoder.encode(text).astype(np.int32) for text in arrow_text.utf8_rows(rows.column(1))]
                 columns = [rows.column(0), pa.array(ids, pa.list_(pa.int32()))]
                 if decode:
-                    columns.append(pa.array(encoder.tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()))
+                    columns.append(pa.array(encoder.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False), pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][:len(columns)])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

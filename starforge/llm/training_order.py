@@ -53,7 +53,7 @@ def token_sequences(documents: DataFrame, definition: str, length: int, end: int
             for rows in bpe.by_size(batch):
                 cut = [(key, k // length, ids[k:k + length]) for key, text in
                        zip(rows.column(0).to_pylist(), arrow_text.utf8_rows(rows.column(1)), strict=True)
-                       for ids in [np.array([*encoder.encode(text), end], dtype="<u2")] for k in range(0, len(ids), length)]
+                       for ids in [np.append(encoder.encode(text), end).astype("<u2")] for k in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([c[0] for c in cut], pa.int64()), pa.array([c[1] for c in cut], pa.int32()),
                      pa.array([len(c[2]) for c in cut], pa.int32()), pa.array([c[2].tobytes() for c in cut], pa.binary())],
