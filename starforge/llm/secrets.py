@@ -86,7 +86,9 @@ def labelled_samples(documents: DataFrame, most: int = SAMPLE_TEXTS) -> DataFram
     texts = (documents.where("length(text) > 40")
              .select(F.sha2("text", 256).alias("digest"), F.substring("text", 1, 2000).alias("text")).limit(most))
     digest = F.col("digest")
-    random = texts.select(F.explode(F.array(
+    drawn = texts.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.sha2(
+        F.concat("digest", k.cast("string")), 256))).alias("digest"))
+    random = drawn.select(F.explode(F.array(
         F.regexp_replace(F.base64(F.unhex(digest)), "=", ""), F.substring(digest, 1, 40),
         F.upper(F.substring(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""), 1, 24)))).alias("value"))
     words = F.regexp_extract_all(F.col("text"), F.lit("([A-Za-z]{3,})"), 1)
