@@ -95,11 +95,15 @@ def shingle_sets(documents: DataFrame, size: int, percent: int,
 def _may_link(percent: int) -> Column:
     """Size and position filter for a pair (a, b) that meets in one shingle.
 
-    The shingles before the first common one belong to one of both sets only,
-    so their number is at most the largest difference of similar sets.
+    What stands before the first common shingle is in one of the two sets only,
+    so what is left from there on has to hold the whole overlap that a link
+    needs. A text with many shingles of its own has those first and is ruled
+    out here, whatever the size of the group it resembles.
     """
+    needed = (F.col("a_n") + F.col("b_n")) * percent
     return ((F.greatest("a_n", "b_n") * percent <= F.least("a_n", "b_n") * 100)
-            & ((F.col("a_at") + F.col("b_at")) * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)))
+            & ((F.col("a_n") - F.col("a_at")) * (100 + percent) >= needed)
+            & ((F.col("b_n") - F.col("b_at")) * (100 + percent) >= needed))
 
 
 def linked_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
