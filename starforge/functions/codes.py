@@ -17,12 +17,6 @@ def double_to_long(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c).try_cast("long")
 
 
-def allowlist_normalize(c: Column | str, allowed: list[str], default: str = "Other") -> Column:
-    """Keep a value found in ``allowed`` (exact, case-sensitive); anything else becomes ``default``."""
-    c = _col(c)
-    return F.when(c.isin(allowed), c).otherwise(F.lit(default))
-
-
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN with NULL in every double column, keeping column order."""
     return df.select(*[

@@ -25,8 +25,9 @@ def sas_days_to_timestamp(c: Column | str) -> Column:
     NULL and NaN give NULL. Pure NTZ arithmetic, so the session time zone
     plays no part.
     """
-    secs = (not_nan(c) * F.lit(86400.0)).cast("decimal(18,6)")
-    return F.expr(SAS_EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    days = F.floor(not_nan(c))
+    secs = ((not_nan(c) - days) * F.lit(86400.0)).cast("decimal(18,6)")
+    return F.expr(SAS_EPOCH_NTZ) + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), secs)
 
 
 def date_to_string(c: Column | str) -> Column:

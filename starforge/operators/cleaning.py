@@ -65,13 +65,6 @@ def clean_arrivals(raw: DataFrame, state_codes: DataFrame, country_codes: DataFr
     return df.select(*in_cols, *schemas.CLEAN_COLUMNS)
 
 
-def filter_project(df: DataFrame, predicate: Column | None, columns: list[Column | str]) -> DataFrame:
-    """Keep rows matching ``predicate`` (all rows when None) and select ``columns``."""
-    if predicate is not None:
-        df = df.where(predicate)
-    return df.select(*columns)
-
-
 def _raw_select_sql() -> str:
     cols = []
     for name in schemas.RAW_COLUMNS + ["src_file", "landed_at"]:

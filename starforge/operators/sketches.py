@@ -11,17 +11,10 @@ rows with probability at most ``exp(-depth)``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sketch_shape(epsilon: float, delta: float) -> tuple[int, int]:
-    """(width, depth) bounding over-counts by ``epsilon * n`` with probability ``1 - delta``."""
-    return math.ceil(math.e / epsilon), math.ceil(math.log(1.0 / delta))
-
-
 def _cells(df: DataFrame, keys: list[str], width: int, depth: int) -> DataFrame:
     """One (row, bucket) cell per hash row for every input row, keys kept."""
     cells = F.array(*[
@@ -37,11 +30,6 @@ def count_min_sketch(df: DataFrame, keys: list[str], width: int, depth: int) ->
             .groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count")))
 
 
-def merge_sketches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sum two sketches of the same shape cell by cell."""
-    return a.unionByName(b).groupBy("row", "bucket").agg(F.sum("count").alias("count"))
-
-
 def sketch_estimates(sketch: DataFrame, keys_df: DataFrame, keys: list[str], width: int, depth: int,
                      out: str = "estimate") -> DataFrame:
     """Estimated counts for each distinct key of ``keys_df``: the minimum over its cells."""

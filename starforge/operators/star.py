@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.config import bounded_broadcast
-from starforge.operators.dimensional import DimensionSpec, load_dimension, new_rows
+from starforge.operators.dimensional import DimensionSpec, load_dimension
 
 VISA = DimensionSpec("dim_visa", key="visa_type", id_col="visa_id",
                      columns=["visa_id", "visa_type"])
@@ -120,11 +120,6 @@ def fact_candidates(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame
     return classified, per_record, rejects
 
 
-def new_fact_rows(per_record: DataFrame, fact: DataFrame) -> DataFrame:
-    """Facts for record numbers not stored yet."""
-    return new_rows(per_record, fact, "cicid").select(*schemas.FACT_SCHEMA.fieldNames())
-
-
 def flag_stored(per_record: DataFrame, fact: DataFrame) -> DataFrame:
     """Per-record candidates with ``stored`` = whether the fact already holds the cicid."""
     stored = fact.select("cicid").distinct().withColumn("stored", F.lit(True))

@@ -25,7 +25,7 @@ def race_population_by_state_of(demographics: DataFrame) -> DataFrame:
     totals = (city_figures(rows, ["total_population"]).groupBy("state_code")
               .agg(F.sum("total_population").alias("_state_pop")))
     return (groups.join(totals, "state_code", "left")
-            .withColumn("share", F.col("group_population") / F.col("_state_pop"))
+            .withColumn("share", F.try_divide("group_population", "_state_pop"))
             .select("state_code", "race", "group_population", "cities", "share"))
 
 
@@ -43,10 +43,10 @@ def state_demographic_profile_of(demographics: DataFrame) -> DataFrame:
     return (cities.groupBy("state_code")
             .agg(F.count(F.lit(1)).alias("cities"),
                  F.sum(pop).cast("long").alias("population"),
-                 (F.sum(F.when(age_ok, pop * F.col("median_age")))
-                  / F.sum(F.when(age_ok, pop))).alias("weighted_median_age"),
-                 (F.sum(F.when(hh_ok, pop * F.col("average_household_size")))
-                  / F.sum(F.when(hh_ok, pop))).alias("weighted_household_size"),
+                 F.try_divide(F.sum(F.when(age_ok, pop * F.col("median_age"))),
+                              F.sum(F.when(age_ok, pop))).alias("weighted_median_age"),
+                 F.try_divide(F.sum(F.when(hh_ok, pop * F.col("average_household_size"))),
+                              F.sum(F.when(hh_ok, pop))).alias("weighted_household_size"),
                  F.sum("number_of_veterans").alias("veterans")))
 
 
@@ -61,7 +61,7 @@ def foreign_born_share_by_state_of(demographics: DataFrame) -> DataFrame:
     return (cities.groupBy("state_code")
             .agg(F.count(F.lit(1)).alias("cities"), F.sum("foreign_born").alias("foreign_born"),
                  F.sum("total_population").cast("long").alias("population"))
-            .withColumn("share", F.col("foreign_born") / F.col("population")))
+            .withColumn("share", F.try_divide("foreign_born", "population")))
 
 
 def foreign_born_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

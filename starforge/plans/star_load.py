@@ -115,17 +115,28 @@ def _size(store: StarStore, table: str) -> int:
 def load_dimensions(store: StarStore) -> None:
     """Append unseen keys of the staged batch to all four dimensions."""
     staged = store.read("immigration_staging")
-    demo = store.read("usa_demographic_staging")
     star = store.star()
     store.append("dim_visa", star_ops.new_visa_rows(staged, star.dim_visa))
     store.append("dim_date", star_ops.new_date_rows(staged, star.dim_date))
     store.append("dim_country", star_ops.new_country_rows(staged, star.dim_country))
-    store.append("dim_usa_state", star_ops.new_state_rows(demo, star.dim_usa_state))
+    load_states(store)
 
 
-def load_fact(store: StarStore, zones: Zones, batch: str) -> Row:
+def load_states(store: StarStore) -> None:
+    """Append unseen states of the staged demographics to their dimension."""
+    demographics = store.read("usa_demographic_staging")
+    store.append("dim_usa_state", star_ops.new_state_rows(demographics, store.read("dim_usa_state")))
+
+
+def load_fact(store: StarStore, zones: Zones, batch: str, stop_after: str | None = None) -> Row:
     """Append one fact per unseen loadable cicid; write rejects; return the row classes.
 
+    The record of which batch stored a fact and the rejects are written before
+    the facts, each in the batch's own partition. A load stopped anywhere and
+    run again under the same ``batch`` rewrites those partitions, and leaves
+    the record alone once the facts are stored. Nothing is appended unless
+    every staged row is accounted for.
+
     Per-record candidates are written to the work folder first, so the
     classes are counted from the same frozen rows the append uses, and the
     counts cannot see the appended facts.
@@ -138,16 +149,26 @@ def load_fact(store: StarStore, zones: Zones, batch: str) -> Row:
     star_ops.flag_stored(per_record, star.fact_immigration).write.parquet(frozen)
     flagged = spark.read.parquet(frozen)
     report = star_ops.load_report(classified, flagged).first()
+    total = report.rejected_rows + report.duplicate_rows + report.already_loaded_rows + report.inserted_rows
+    if total != report.staged_rows:
+        raise RuntimeError(f"row classes add up to {total}, staged rows are {report.staged_rows}")
     new_facts = flagged.where(~F.col("stored"))
+    _write_of_batch(new_facts.select("cicid"), batch, zones.fact_log)
+    _maybe_stop(stop_after, "fact log")
+    _write_of_batch(rejects, batch, zones.rejects)
+    _maybe_stop(stop_after, "rejects")
     store.append("fact_immigration", new_facts.select(*schemas.FACT_SCHEMA.fieldNames()))
-    (new_facts.select("cicid", F.lit(batch).alias("batch"))
-     .write.mode("append").parquet(zones.fact_log))
-    rejects.withColumn("batch", F.lit(batch)).write.mode("append").parquet(zones.rejects)
     return report
 
 
+def _write_of_batch(rows: DataFrame, batch: str, path: str) -> None:
+    """Replace the rows that a batch has under ``path``; without rows, what is there stays."""
+    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def run_star_load(batch: DataFrame, demographics: DataFrame, state_codes: DataFrame,
-                  country_codes: DataFrame, root: str, batch_label: str = "batch",
+                  country_codes: DataFrame, root: str, batch_label: str | None = None,
                   stop_after: str | None = None) -> DataFrame:
     """Clean, land, stage and load one batch into the star under ``root``; return its report.
 
@@ -156,6 +177,8 @@ def run_star_load(batch: DataFrame, demographics: DataFrame, state_codes: DataFr
     The report classes every staged row as rejected, duplicate, already
     loaded or inserted and the run fails if they do not add up. With
     ``stop_after`` set to a step name the run stops there (a simulated crash).
+    ``batch_label`` names the batch and has to be its own; by default it is
+    made of the batch's file names and row count.
     """
     spark = batch.sparkSession
     zones = Zones(root.rstrip("/"))
@@ -172,10 +195,10 @@ def run_star_load(batch: DataFrame, demographics: DataFrame, state_codes: DataFr
     load_dimensions(store)
     _maybe_stop(stop_after, "dimensions")
 
-    classes = load_fact(store, zones, batch_label)
-    total = classes.rejected_rows + classes.duplicate_rows + classes.already_loaded_rows + classes.inserted_rows
-    if total != classes.staged_rows:
-        raise RuntimeError(f"row classes add up to {total}, staged rows are {classes.staged_rows}")
+    if batch_label is None:
+        files = batch.agg(F.min("src_file"), F.max("src_file"), F.count("*")).first()
+        batch_label = " ".join(map(str, files))
+    classes = load_fact(store, zones, batch_label, stop_after)
     _maybe_stop(stop_after, "fact")
 
     report = {**classes.asDict(), "quarantined_rows": quarantine.count(),

@@ -40,15 +40,16 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def csv_land(df: DataFrame, path: str) -> None:
     """Write rows as the landed CSV copy, replacing the previous one.
 
-    Text is written exactly (commas and quotes are quoted, blanks kept). NULL
-    is an empty field, and an empty field reads back as NULL.
+    Text is written exactly (commas, quotes and line breaks are quoted, blanks
+    kept). NULL is an empty field, empty text a quoted one.
     """
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema, failfast: bool = True) -> DataFrame:
     """Read a landed CSV against a declared schema; FAILFAST rejects malformed rows."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    # An unquoted empty field is NULL and a quoted one is empty text.
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", nullValue="\\N")
     if failfast:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path)

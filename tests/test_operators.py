@@ -13,6 +13,7 @@ from starforge.functions.dates import date_to_string, parse_mmddyyyy, sas_days_t
 from starforge.operators.dimensional import new_rows, surrogate_keys
 from starforge.operators.sketches import count_min_sketch, sketch_estimates
 from starforge.plans.arrival_reports import sample_by_stratum
+from starforge.plans.demographic_reports import race_population_by_state_of
 
 
 def test_sas_days_to_timestamp_and_string(spark):
@@ -25,6 +26,17 @@ def test_sas_days_to_timestamp_and_string(spark):
     assert rows[5].ts == dt.datetime(2016, 1, 1, 12, 0)
 
 
+def test_very_large_day_number_gives_a_date(spark):
+    df = spark.createDataFrame([(99999999.0,)], "d double")
+    assert df.select(sas_days_to_timestamp("d").isNotNull()).first()[0]
+
+
+def test_state_without_population_has_no_share(spark):
+    rows = spark.createDataFrame([("A", "XA", "g", 0, 5, 1.0)],
+                                 "city string, state_code string, race string, total_population int, count int, foreign_born double")
+    assert race_population_by_state_of(rows).first().share is None
+
+
 def test_timestamp_ignores_session_time_zone(spark):
     df = spark.createDataFrame([(20454.25,)], "d double")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

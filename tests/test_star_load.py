@@ -10,7 +10,7 @@ from pyspark.sql import Row
 
 from starforge import schemas
 from starforge.plans import star_load
-from starforge.plans.star_load import LoadInterrupted, StarStore, Zones, run_star_load
+from starforge.plans.star_load import LoadInterrupted, StarStore, Zones, facts_with_origin, run_star_load
 from starforge.sources import landing
 
 LANDED = dt.datetime(2016, 2, 5, 8, 0)
@@ -93,7 +93,7 @@ def test_reload_adds_nothing(spark, tables):
         first.visa_rows, first.date_rows, first.country_rows, first.state_rows, first.fact_rows)
 
 
-@pytest.mark.parametrize("step", ["landing", "staging", "dimensions"])
+@pytest.mark.parametrize("step", ["landing", "staging", "dimensions", "fact log", "rejects", "fact"])
 def test_restart_converges(spark, tables, step):
     clean_root = tempfile.mkdtemp(prefix="star-")
     _load(tables, clean_root, 1)
@@ -105,6 +105,9 @@ def test_restart_converges(spark, tables, step):
     a, b = StarStore(spark, Zones(clean_root).star), StarStore(spark, Zones(root).star)
     for table in schemas.STAR_SCHEMAS:
         assert sorted(a.read(table).collect()) == sorted(b.read(table).collect()), table
+    assert sorted(facts_with_origin(clean_root, spark).collect()) == sorted(facts_with_origin(root, spark).collect())
+    rejects = [sorted(spark.read.parquet(Zones(r).rejects).select("cicid", "reason", "batch").collect(), key=str) for r in (clean_root, root)]
+    assert rejects[0] == rejects[1]
 
 
 def test_quarantine_long_gender(spark, tables):
