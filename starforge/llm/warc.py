@@ -50,7 +50,7 @@ def pack_record(headers: list[tuple[str, str]], payload: bytes) -> bytes:
     """One gzip member whose header states its own length and that of the content, so that it can be skipped."""
     head = "".join(f"{name}: {value}\r\n" for name, value in headers)
     content = f"WARC/1.1\r\n{head}Content-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
-    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    packer = zlib.compressobj(1, zlib.DEFLATED, -15)
     packed = packer.compress(content) + packer.flush()
     size = 10 + 2 + 12 + len(packed) + 8
     extra = b"sl" + struct.pack("<HII", 8, size & 0xFFFFFFFF, len(content) & 0xFFFFFFFF)
