@@ -31,6 +31,9 @@ ORDER_SIZE = 500_000
 # Vertical fragments of the global order.
 FRAGMENTS = 8
 
+# Bits of the signature that rules out pairs before their overlap is counted.
+SIGNATURE_BITS = 4096
+
 # Partners by which each text is first tied to a group.
 FIRST_PARTNERS = 4
 
@@ -106,16 +109,55 @@ def _may_link(percent: int) -> Column:
             & ((F.col("b_n") - F.col("b_at")) * (100 + percent) >= needed))
 
 
+def signatures(documents: DataFrame, size: int) -> DataFrame:
+    """Per document its set size and, for each hash value of ``SIGNATURE_BITS``, whether an odd number of shingles has it."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, odd = [], []
+            for text in arrow_text.utf8_rows(batch.column(1)):
+                held = _shingles(text, size)
+                at = (arrow_text.mix(held) % arrow_text.U64(SIGNATURE_BITS)).astype(np.int64)
+                sizes.append(len(held))
+                odd.append(np.packbits(np.bincount(at, minlength=SIGNATURE_BITS) % 2 == 1).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(odd, pa.list_(pa.int64()))], ["id", "n", "odd"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "id long, n long, odd array<long>")
+
+
+def _of_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    named = bounded_broadcast(ids.toDF("id").distinct())
+    return documents.join(named, documents["doc_id"] == named["id"], "left_semi")
+
+
+def possible_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures don't rule out a link.
+
+    Each bit in which two signatures differ stands for at least one shingle
+    that only one of the sets has, so no link is lost.
+    """
+    spark = documents.sparkSession
+    signed = store(signatures(_of_documents(documents, pairs.select(F.explode(F.array("a", "b")))), size), spark, "signatures")
+    side = lambda end: signed.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"), F.col("odd").alias(f"{end}_odd"))
+    differing = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .where(differing * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"))
+
+
 def linked_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose overlap, summed over the fragments, reaches the similarity.
 
-    Only the documents of some pair are cut into fragments.
+    Only the documents of pairs that their signatures leave are cut into fragments.
     """
-    pairs = store(pairs.select("a", "b"), documents.sparkSession, "pairs")
-    named = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    fragments = _fragments(documents.join(named, documents["doc_id"] == named["id"], "left_semi"), size)
-    left = fragments.select(F.col("id").alias("a"), F.col("n").alias("a_n"), "fragment", F.col("held").alias("a_held"))
-    right = fragments.select(F.col("id").alias("b"), F.col("n").alias("b_n"), "fragment", F.col("held").alias("b_held"))
+    spark = documents.sparkSession
+    pairs = store(pairs.select("a", "b"), spark, "pairs")
+    pairs = store(possible_pairs(pairs, documents, size, percent), spark, "possible-pairs")
+
+    def side(end: str) -> DataFrame:
+        return _fragments(_of_documents(documents, pairs.select(end)), size).select(
+            F.col("id").alias(end), F.col("n").alias(f"{end}_n"), "fragment", F.col("held").alias(f"{end}_held"))
+
+    left, right = side("a"), side("b")
     return (left.join(bounded_broadcast(pairs), "a").join(right, ["b", "fragment"])
             .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_held", "b_held")).alias("common"))
             .groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common"))
@@ -143,9 +185,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 
     # Shingles at which two nodes meet, each node with its place in the order.
     # The node with the fewest own shingles before it is the partner of the others.
-    nodes = members.where("id = node and n > 0").select("id").distinct()
+    copies = members.where("id <> node").select("id")
     meeting = Window.partitionBy("shingle").orderBy(F.col("at") / F.col("n"), "id")
-    met = store(sets.join(nodes, "id").select("id", "n", F.posexplode("first").alias("at", "shingle"))
+    met = store(sets.where("n > 0").join(bounded_broadcast(copies), "id", "left_anti").select("id", "n", F.posexplode("first").alias("at", "shingle"))
                 .select("*", F.first(F.struct("id", "n", "at")).over(meeting).alias("best"),
                         F.lead("id").over(meeting).alias("next"))
                 .where("next is not null or best.id <> id").drop("next"), spark, "shared-shingles")
