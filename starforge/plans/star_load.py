@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge import schemas
-from starforge.config import new_work_dir
+from starforge.config import bounded_broadcast, new_work_dir
 from starforge.operators import star as star_ops
 from starforge.operators.cleaning import clean_arrivals
 from starforge.sources import landing
@@ -248,9 +248,9 @@ def facts_with_origin(root: str, spark: SparkSession) -> DataFrame:
     star = StarStore(spark, zones.star).star()
     log = spark.read.schema(FACT_LOG_SCHEMA).parquet(zones.fact_log)
     f = star.fact_immigration
-    f = f.join(F.broadcast(star.dim_usa_state.select("usa_state_id", "state_code")), "usa_state_id")
-    f = f.join(F.broadcast(star.dim_visa.select("visa_id", "visa_type")), "visa_id")
-    f = f.join(F.broadcast(star.dim_date.select("date_id", "immigration_date")), "date_id")
+    f = f.join(bounded_broadcast(star.dim_usa_state.select("usa_state_id", "state_code")), "usa_state_id")
+    f = f.join(bounded_broadcast(star.dim_visa.select("visa_id", "visa_type")), "visa_id")
+    f = f.join(bounded_broadcast(star.dim_date.select("date_id", "immigration_date")), "date_id")
     return (f.join(log.withColumnRenamed("batch", "first_loaded_file"), "cicid", "left")
             .select("cicid", "country_id", "state_code", "immigration_date", "visa_type", "first_loaded_file"))
 

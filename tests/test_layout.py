@@ -56,5 +56,6 @@ def test_bucketed_fact_groups_without_exchange(spark):
     layout.clustered_write(fact, f"{db}.fact", "cicid", buckets=8)
     back = spark.table(f"{db}.fact")
     assert back.count() == 5000
+    assert len(back.inputFiles()) == 8  # one for each bucket
     grouped = back.groupBy("cicid").count()
     assert "Exchange hashpartitioning" not in plan_text(grouped)
