@@ -94,6 +94,18 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     return held[np.concatenate(([True], held[1:] != held[:-1]))] if len(held) else held
 
 
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that stand in several of the given sets, in ascending order, and in how many.
+
+    Empties the list, so that its arrays and their joined copy are the most memory held.
+    """
+    held = np.concatenate(sets) if sets else np.empty(0, dtype=np.uint64)
+    sets.clear()
+    held.sort()
+    found, n = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
+    return found, n + 1
+
+
 def words_of(data: np.ndarray) -> np.ndarray:
     """Hashes of the blank-separated words, A-Z lower-cased."""
     starts, ends = word_bounds(~BLANK[data])

@@ -9,6 +9,8 @@ string. The ids are those of the tokenizer over the whole text.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -91,16 +93,22 @@ class ChunkEncoder:
         self.quick = quick_encoder(parsed)
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.chunks = Memory(CHUNKS_HELD)
+        self.id_type = np.min_scalar_type(self.tokenizer.get_vocab_size())
 
     def _encode(self, text: str, plain: bool) -> np.ndarray:
         if plain and self.quick and len(text) <= QUICK_CHARS and not any(s in text for s in self.special):
             return self.quick.encode_to_numpy(text)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
-    def _chunk(self, chunk: str, plain: bool) -> tuple[str, np.ndarray | None, str]:
-        """Open start, ids of what no neighbour can change, and open end; no ids if all of it is open."""
-        known = self.chunks[chunk]
+    def _chunk(self, held: bytes, plain: bool) -> tuple[str, np.ndarray | None, str]:
+        """Open start, ids of what no neighbour can change, and open end; no ids if all of it is open.
+
+        Chunks are remembered by a 128-bit digest, their ids in as few bytes as the vocabulary allows.
+        """
+        key = hashlib.blake2b(held, digest_size=16).digest()
+        known = self.chunks[key]
         if known is None:
+            chunk = held.decode()
             first = _WORD_START.search(chunk)
             if first is None:
                 known = chunk, None, ""
@@ -108,8 +116,9 @@ class ChunkEncoder:
                 last = chunk.rfind(" ")
                 while not _WORD_START.match(chunk, last):
                     last = chunk.rfind(" ", 0, last)
-                known = chunk[:first.start()], self._encode(chunk[first.start():last], plain), chunk[last:]
-            self.chunks.keep(chunk, known)
+                inner = self._encode(chunk[first.start():last], plain).astype(self.id_type)
+                known = chunk[:first.start()], inner, chunk[last:]
+            self.chunks.keep(key, known)
         return known
 
     def encode(self, text: np.ndarray) -> np.ndarray:
@@ -125,7 +134,7 @@ class ChunkEncoder:
                 cut += 1
             if cut <= start:
                 continue
-            first, inner, last = self._chunk(text[start:cut].tobytes().decode(), plain)
+            first, inner, last = self._chunk(text[start:cut].tobytes(), plain)
             start = cut
             open_end.append(first)
             if inner is not None:
@@ -134,6 +143,12 @@ class ChunkEncoder:
         return np.concatenate([*ids, self._encode("".join(open_end), plain)])
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """The encoder that all tasks of a Python worker share, with the chunks that it remembers."""
+    return ChunkEncoder(definition)
+
+
 def encode_documents(documents: DataFrame, definition: str, decode: bool = True) -> DataFrame:
     """Token ids of every text, and the text that the ids decode to.
 
@@ -145,7 +160,7 @@ def encode_documents(documents: DataFrame, definition: str, decode: bool = True)
     schema = "doc_id long, ids array<int>" + ", decoded string" * decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encoder = worker_encoder(definition)
         for batch in batches:
             for rows in by_size(batch):
                 ids = [encoder.encode(text).astype(np.int32) for text in arrow_text.utf8_rows(rows.column(1))]

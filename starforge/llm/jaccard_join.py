@@ -50,10 +50,8 @@ def frequent_shingles(documents: DataFrame, size: int, most: int = ORDER_SIZE) -
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [_shingles(text, size) for text in arrow_text.utf8_rows(batch.column(0))]
-            found, n = np.unique(np.concatenate(held), return_counts=True) if held else (np.empty(0, np.uint64),) * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["shingle", "n"])
+            found, n = arrow_text.repeated([_shingles(text, size) for text in arrow_text.utf8_rows(batch.column(0))])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
 
     counts = (documents.select("text").mapInArrow(count, "shingle long, n long")
               .groupBy("shingle").agg(F.sum("n").alias("n"))

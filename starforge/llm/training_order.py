@@ -48,7 +48,7 @@ def token_sequences(documents: DataFrame, definition: str, length: int, end: int
     16-bit numbers. A null or empty text is one sequence that holds ``end``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.ChunkEncoder(definition)
+        encoder = bpe.worker_encoder(definition)
         for batch in batches:
             for rows in bpe.by_size(batch):
                 cut = [(key, k // length, ids[k:k + length]) for key, text in
