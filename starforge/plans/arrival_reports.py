@@ -256,6 +256,35 @@ def overstays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overstays_of(current_cleaned(spark, tables_dir))
 
 
+def visitors_present_by_day_of(current: DataFrame, first: str = "2016-01-01", last: str = "2017-12-31") -> DataFrame:
+    """Visitors in the country per state of residence and day, arrival and departure day included.
+
+    Without a departure day a visitor stays to the end of the period. Records
+    without an arrival day, or that leave before they arrive, are left out.
+    Arrivals and departures are counted per day first, so what is summed in
+    order holds a state's days and not its visitors.
+    """
+    start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+    known = lambda name: F.when(~F.isnan(name), F.col(name))
+    stays = (current.withColumns({"arrdate": known("arrdate"), "depdate": known("depdate")})
+             .select("usa_states", sas_whole_day("arrdate").alias("came"), sas_whole_day("depdate").alias("left"))
+             .where("came is not null and (left is null or left >= came)")
+             .where((F.col("came") <= end) & F.coalesce(F.col("left") >= start, F.lit(True))))
+    gone = F.date_add(F.least("left", end), 1)
+    changes = (stays.select("usa_states", F.explode(F.array(
+                   F.struct(F.greatest("came", start).alias("day"), F.lit(1).alias("n")),
+                   F.struct(gone.alias("day"), F.lit(-1).alias("n")))).alias("change"))
+               .groupBy("usa_states", "change.day").agg(F.sum("change.n").alias("n")))
+    days = Window.partitionBy("usa_states").orderBy("day")
+    return (changes.select("usa_states", "day", F.sum("n").over(days).alias("present"), F.lead("day").over(days).alias("next"))
+            .where("present > 0")
+            .select("usa_states", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "present"))
+
+
+def visitors_present_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors_present_by_day_of(current_cleaned(spark, tables_dir))
+
+
 def open_stays_by_visa_of(current: DataFrame, cutoff: str = "2018-01-01") -> DataFrame:
     """Records with no departure whose admission expired before ``cutoff``, per visa type."""
     until = parse_mmddyyyy("dtaddto")

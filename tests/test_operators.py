@@ -109,3 +109,15 @@ def test_sample_is_reproducible_and_near_rate(spark):
     for row in a.groupBy("stratum").count().collect():
         n = 200000 / 3
         assert abs(row["count"] - 0.01 * n) <= max(3, 4 * math.sqrt(0.01 * n))
+
+
+def test_visitors_are_present_from_arrival_through_departure(spark):
+    from starforge.plans.arrival_reports import visitors_present_by_day_of
+
+    nan = float("nan")
+    # 20454 is 2016-01-01.
+    rows = [("TX", 20454.0, 20455.5), ("TX", 20455.0, None), ("TX", 20400.0, 20454.0), ("TX", 20456.0, 20455.0),
+            ("TX", None, 20455.0), ("TX", nan, 20455.0), ("NY", 20456.0, nan), ("NY", 20400.0, 20453.0), ("NY", 20457.0, None)]
+    current = spark.createDataFrame(rows, "usa_states string, arrdate double, depdate double")
+    found = {(r.usa_states, str(r.day), r.present) for r in visitors_present_by_day_of(current, last="2016-01-03").collect()}
+    assert found == {("TX", "2016-01-01", 2), ("TX", "2016-01-02", 2), ("TX", "2016-01-03", 1), ("NY", "2016-01-03", 1)}
