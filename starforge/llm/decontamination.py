@@ -3,7 +3,7 @@
 Texts become templates: numbers, units after a number, and names get typed
 placeholders. Windows of template words are looked up in a hash table of the
 benchmark's windows. An item counts as leaked if a document holds most of its
-windows and each value of the item was replaced by one value throughout.
+windows and one copy in it replaces each value of the item by one value throughout.
 """
 
 from __future__ import annotations
@@ -106,8 +106,38 @@ def index_items(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
                           np.concatenate([h[2] for h in held])[order], counts, [h[3] for h in held])
 
 
+def replaced_alike(values: np.ndarray, found: np.ndarray, least_share: int) -> bool:
+    """Whether the commonest replacement of each value accounts for most of its places."""
+    held = values != 0
+    pairs = Counter(zip(values[held].tolist(), found[held].tolist(), strict=True))
+    best: dict[int, int] = {}
+    for (value, _), times in pairs.items():
+        best[value] = max(best.get(value, 0), times)
+    return sum(best.values()) * 100 >= pairs.total() * least_share
+
+
+def copies(window: np.ndarray, offset: np.ndarray, least: int, reach: int) -> Iterator[np.ndarray]:
+    """Positions of the hits that make up each copy of an item, the fullest copies first.
+
+    Hits of one copy lie equally far from their places in the item, up to
+    ``reach`` words that were added or left out. Of several hits of a window
+    the nearest counts. Copies of fewer than ``least`` windows are left out.
+    """
+    order = np.argsort(offset, kind="stable")
+    offsets, times = np.unique(offset, return_counts=True)
+    start = np.searchsorted(offset[order], offsets - reach)
+    end = np.searchsorted(offset[order], offsets + reach, "right")
+    for n in np.argsort(-times, kind="stable"):
+        if end[n] - start[n] >= least:
+            near = order[start[n]:end[n]]
+            near = near[np.argsort(np.abs(offset[near] - offsets[n]), kind="stable")]
+            near = near[np.unique(window[near], return_index=True)[1]]
+            if len(near) >= least:
+                yield near
+
+
 def leaked_items(text: str, index: BenchmarkIndex, least_share: int = LEAST_SHARE) -> list[tuple[int, float, bool]]:
-    """Items found in a text: key, share of windows, and whether all values are the item's own."""
+    """Items found in a text: key, share of windows, and whether all of them stand there with the item's own values."""
     words, values = template(text)
     if len(words) < WINDOW:
         return []
@@ -124,14 +154,15 @@ def leaked_items(text: str, index: BenchmarkIndex, least_share: int = LEAST_SHAR
     leaks = []
     for k in np.flatnonzero(shares >= least_share):
         own = index.item[entry] == k
-        pairs = Counter((int(a), int(b)) for j in range(WINDOW)
-                        for a, b in zip(index.values[k][index.at[entry[own]] + j], values[place[own] + j], strict=True) if a)
-        # The commonest replacement of each value has to account for most of its places.
-        best: dict[int, int] = {}
-        for (value, _), times in pairs.items():
-            best[value] = max(best.get(value, 0), times)
-        if sum(best.values()) * 100 >= pairs.total() * least_share:
-            leaks.append((index.items[k], float(shares[k]) / 100, all(a == b for a, b in pairs)))
+        window, at, there = entry[own], index.at[entry[own]], place[own]
+        span = np.arange(WINDOW)
+        value, found = index.values[k][at[:, None] + span], values[there[:, None] + span]
+        unchanged = np.unique(window[((value == 0) | (value == found)).all(axis=1)])
+        least = int(np.ceil(index.counts[k] * least_share / 100))
+        reach = len(index.values[k]) * (100 - least_share) // 100
+        if (len(unchanged) >= least or replaced_alike(value, found, least_share)
+                or any(replaced_alike(value[c], found[c], least_share) for c in copies(window, there - at, least, reach))):
+            leaks.append((index.items[k], float(shares[k]) / 100, len(unchanged) == len(np.unique(window))))
     return leaks
 
 

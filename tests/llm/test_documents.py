@@ -130,6 +130,15 @@ def test_leaks_are_found_verbatim_and_with_other_values(spark, nothing):
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_a_leak_beside_others_of_its_template_is_found(spark):
+    item = "Last week Peter bought 12 red apples for 30 cents each and gave Maria half of the apples he had left over."
+    second = item.replace("Peter", "Ahmed").replace("12", "45").replace("30", "80").replace("Maria", "Sofia")
+    third = item.replace("Peter", "Oscar").replace("12", "77").replace("30", "95").replace("Maria", "Helen")
+    rows = spark.createDataFrame([(0, f"{item} {second}"), (1, f"{second} Some words between. {third}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id: r.verbatim for r in decontamination.find_leaks(rows, benchmark).collect()} == {0: True, 1: False}
+
+
 def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     # Made-up mild insults stand for toxic words.
     rng = random.Random(1)
