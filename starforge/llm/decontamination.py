@@ -52,58 +52,80 @@ def _hashes_of(text: bytes) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hashes_of(UNITS.encode()))
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words with placeholders in place of values, and the hash of each value (0 for other words).
+@dataclass(frozen=True)
+class Template:
+    """Hashes of a text's words in small letters: as written, with placeholders for numbers and units, and for names too."""
+
+    words: np.ndarray
+    unnamed: np.ndarray
+    full: np.ndarray
+
+
+def template(text: str) -> Template:
+    """The words of a text, with and without placeholders in place of values.
 
-    Words are runs of letters and digits, lower-cased. A number holds a digit,
-    a unit follows a number, and a name starts with a capital inside a
-    sentence and goes on in small letters.
+    Words are runs of letters and digits. A number holds a digit, a unit
+    follows a number, and a name starts with a capital inside a sentence and
+    goes on in small letters.
     """
-    lower = np.frombuffer(text.lower().encode(), dtype=np.uint8)
-    starts, ends = arrow_text.word_bounds(_WORD[lower])
-    words = arrow_text.run_hashes(lower, starts, ends)
+    small = np.frombuffer(text.casefold().encode(), dtype=np.uint8)
+    starts, ends = arrow_text.word_bounds(_WORD[small])
+    words = arrow_text.run_hashes(small, starts, ends)
     if len(words) == 0:
-        return words, words
-    number = np.add.reduceat(_DIGIT[lower].astype(np.int64), starts) > 0
+        return Template(words, words, words)
+    number = np.add.reduceat(_DIGIT[small].astype(np.int64), starts) > 0
     unit = np.zeros(len(words), dtype=bool)
     unit[1:] = number[:-1] & ~number[1:] & np.isin(words[1:], _UNIT_HASHES)
-    name = np.zeros(len(words), dtype=bool)
     written = np.frombuffer(text.encode(), dtype=np.uint8)
-    if len(written) == len(lower):  # else lower-casing moved the words, and none is taken as a name
-        capitals = np.add.reduceat(_UPPER[written].astype(np.int64), starts)
-        breaks = np.concatenate(([0], np.cumsum(_SENTENCE_END[written])))
-        inside = breaks[starts[1:]] == breaks[ends[:-1]]
-        name[1:] = inside & _UPPER[written[starts[1:]]] & (capitals[1:] == 1) & (ends[1:] - starts[1:] > 1)
-    value = number | unit | name
-    return np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], words), np.where(value, words, np.uint64(0))
+    if len(written) != len(small):  # small letters can take more or fewer bytes; the words are the same ones
+        starts, ends = arrow_text.word_bounds(_WORD[written])
+    name = np.zeros(len(words), dtype=bool)
+    capitals = np.add.reduceat(_UPPER[written].astype(np.int64), starts)
+    breaks = np.concatenate(([0], np.cumsum(_SENTENCE_END[written])))
+    inside = breaks[starts[1:]] == breaks[ends[:-1]]
+    name[1:] = inside & _UPPER[written[starts[1:]]] & (capitals[1:] == 1) & (ends[1:] - starts[1:] > 1)
+    unnamed = np.select([number, unit], [_NUMBER, _UNIT], words)
+    return Template(words, unnamed, np.where(name & ~number & ~unit, _NAME, unnamed))
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Distinct template windows of a block of items, in order of their hash."""
+    """Template windows of a block of items, in order of their hash.
+
+    A window with a name stands there twice, with a placeholder and with the
+    name itself, by which copies in other capitals are found.
+    """
 
     items: list[int]
-    windows: np.ndarray  # hash, ascending; a hash repeats for each item that has it
+    hashes: np.ndarray  # ascending; a hash repeats for each item that has it
     item: np.ndarray  # position in ``items``
+    window: np.ndarray  # number of the window, the same for both ways to write it
     at: np.ndarray  # first word of the window in its item
-    counts: np.ndarray  # windows per item
-    values: list[np.ndarray]  # per item, its words' values
+    counts: np.ndarray  # distinct windows per item
+    values: list[np.ndarray]  # per item, the hash of each value, 0 for other words
 
 
 def index_items(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
     """The hash table of the items' windows; items shorter than a window have none."""
-    held = []
+    keys, counts, values, entries, total = [], [], [], [], 0
     for key, text in items:
-        words, values = template(text)
-        if len(words) >= WINDOW:
-            held.append((key, *np.unique(arrow_text.shingle_hashes(words, WINDOW), return_index=True), values))
-    if not held:
+        held = template(text)
+        if len(held.words) < WINDOW:
+            continue
+        full, first, nth = np.unique(arrow_text.shingle_hashes(held.full, WINDOW), return_index=True, return_inverse=True)
+        unnamed, at = np.unique(arrow_text.shingle_hashes(held.unnamed, WINDOW), return_index=True)
+        named = unnamed != full[nth[at]]
+        entries.append((np.concatenate((full, unnamed[named])), np.full(len(full) + int(named.sum()), len(keys)),
+                        np.concatenate((np.arange(len(full)), nth[at[named]])) + total, np.concatenate((first, at[named]))))
+        keys.append(key)
+        counts.append(len(full))
+        values.append(np.where(held.full != held.words, held.words, np.uint64(0)))
+        total += len(full)
+    if not keys:
         return None
-    windows = np.concatenate([h[1] for h in held])
-    order = np.argsort(windows, kind="stable")
-    counts = np.array([len(h[1]) for h in held])
-    return BenchmarkIndex([h[0] for h in held], windows[order], np.repeat(np.arange(len(held)), counts)[order],
-                          np.concatenate([h[2] for h in held])[order], counts, [h[3] for h in held])
+    hashes, item, window, at = (np.concatenate(column) for column in zip(*entries, strict=True))
+    order = np.argsort(hashes, kind="stable")
+    return BenchmarkIndex(keys, hashes[order], item[order], window[order], at[order], np.array(counts), values)
 
 
 def replaced_alike(values: np.ndarray, found: np.ndarray, least_share: int) -> bool:
@@ -138,30 +160,33 @@ def copies(window: np.ndarray, offset: np.ndarray, least: int, reach: int) -> It
 
 def leaked_items(text: str, index: BenchmarkIndex, least_share: int = LEAST_SHARE) -> list[tuple[int, float, bool]]:
     """Items found in a text: key, share of windows, and whether all of them stand there with the item's own values."""
-    words, values = template(text)
-    if len(words) < WINDOW:
+    text_words = template(text)
+    if len(text_words.words) < WINDOW:
         return []
-    held = arrow_text.shingle_hashes(words, WINDOW)
-    first = np.searchsorted(index.windows, held)
-    hits = np.flatnonzero(index.windows[np.minimum(first, len(index.windows) - 1)] == held)
+    full, unnamed = (arrow_text.shingle_hashes(words, WINDOW) for words in (text_words.full, text_words.unnamed))
+    named = np.flatnonzero(full != unnamed)
+    held, at = np.concatenate((full, unnamed[named])), np.concatenate((np.arange(len(full)), named))
+    first = np.searchsorted(index.hashes, held)
+    hits = np.flatnonzero(index.hashes[np.minimum(first, len(index.hashes) - 1)] == held)
     if len(hits) == 0:
         return []
     # One entry for each place in the text and each item that has its window.
-    n = np.searchsorted(index.windows, held[hits], "right") - first[hits]
+    n = np.searchsorted(index.hashes, held[hits], "right") - first[hits]
     entry = np.repeat(first[hits] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-    place = np.repeat(hits, n)
-    shares = np.bincount(index.item[np.unique(entry)], minlength=len(index.items)) * 100 / index.counts
+    place = np.repeat(at[hits], n)
+    _, windows = np.unique(index.window[entry], return_index=True)
+    shares = np.bincount(index.item[entry[windows]], minlength=len(index.items)) * 100 / index.counts
     leaks = []
     for k in np.flatnonzero(shares >= least_share):
         own = index.item[entry] == k
-        window, at, there = entry[own], index.at[entry[own]], place[own]
+        window, start, there = index.window[entry[own]], index.at[entry[own]], place[own]
         span = np.arange(WINDOW)
-        value, found = index.values[k][at[:, None] + span], values[there[:, None] + span]
+        value, found = index.values[k][start[:, None] + span], text_words.words[there[:, None] + span]
         unchanged = np.unique(window[((value == 0) | (value == found)).all(axis=1)])
         least = int(np.ceil(index.counts[k] * least_share / 100))
         reach = len(index.values[k]) * (100 - least_share) // 100
         if (len(unchanged) >= least or replaced_alike(value, found, least_share)
-                or any(replaced_alike(value[c], found[c], least_share) for c in copies(window, there - at, least, reach))):
+                or any(replaced_alike(value[c], found[c], least_share) for c in copies(window, there - start, least, reach))):
             leaks.append((index.items[k], float(shares[k]) / 100, len(unchanged) == len(np.unique(window))))
     return leaks
 

@@ -124,12 +124,23 @@ def test_leaks_are_found_verbatim_and_with_other_values(spark, nothing):
     texts = [f"Some text before. {item} And after.", f"Intro words here. {changed}", item.upper(), "Last week Peter went home.", None, ""]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "Last week")], "item_id long, text string")
-    found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_leaks(rows, benchmark, 70).collect()}
-    assert found == {(0, 1): True, (1, 1): False} | ({(2, 1): found[2, 1]} if (2, 1) in found else {})
+    found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.find_leaks(rows, benchmark, 80).collect()}
+    assert found == {(0, 1): True, (1, 1): False, (2, 1): True}
     assert decontamination.find_leaks(nothing, benchmark).count() == 0
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_any_capitals_and_beside_any_letter(spark):
+    item = "Last week Peter bought 12 red apples for 30 cents each and gave Maria half of the apples he had left over."
+    changed = item.replace("Peter", "Ahmed").replace("Maria", "Sofia")
+    texts = [item.lower(), item.upper().replace("12", "45"), f"\u0130stanbul. {changed}", f"{changed} STRA\u1e9eE"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for written in (item, item.upper()):
+        benchmark = spark.createDataFrame([(1, written)], "item_id long, text string")
+        found = {r.doc_id: r.verbatim for r in decontamination.find_leaks(rows, benchmark).collect()}
+        assert found[0] and found[1] is False and (written != item or len(found) == 4)
+
+
 def test_a_leak_beside_others_of_its_template_is_found(spark):
     item = "Last week Peter bought 12 red apples for 30 cents each and gave Maria half of the apples he had left over."
     second = item.replace("Peter", "Ahmed").replace("12", "45").replace("30", "80").replace("Maria", "Sofia")
