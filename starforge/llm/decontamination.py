@@ -3,7 +3,9 @@
 Texts become templates: numbers, units after a number, and names get typed
 placeholders. Windows of template words are looked up in a hash table of the
 benchmark's windows. An item counts as leaked if a document holds most of its
-windows and one copy in it replaces each value of the item by one value throughout.
+windows and one copy in it replaces each value of the item by one value throughout,
+or if it holds a long passage of the item. Items too short for a window have to
+stand on their own, as a sentence or line.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from starforge.llm import arrow_text
 WINDOW = 5
 LEAST_SHARE = 80
 
+# Words in a row that make a passage of an item a leak, whatever its share. Changed values are not counted.
+PASSAGE = 20
+
 # Characters of benchmark text whose windows are held at once; a larger benchmark is matched in blocks.
 BLOCK_CHARS = 20_000_000
 
@@ -59,6 +64,7 @@ class Template:
     words: np.ndarray
     unnamed: np.ndarray
     full: np.ndarray
+    opens: np.ndarray  # whether a sentence or line may start with the word
 
 
 def template(text: str) -> Template:
@@ -72,7 +78,7 @@ def template(text: str) -> Template:
     starts, ends = arrow_text.word_bounds(_WORD[small])
     words = arrow_text.run_hashes(small, starts, ends)
     if len(words) == 0:
-        return Template(words, words, words)
+        return Template(words, words, words, np.empty(0, dtype=bool))
     number = np.add.reduceat(_DIGIT[small].astype(np.int64), starts) > 0
     unit = np.zeros(len(words), dtype=bool)
     unit[1:] = number[:-1] & ~number[1:] & np.isin(words[1:], _UNIT_HASHES)
@@ -85,7 +91,7 @@ def template(text: str) -> Template:
     inside = breaks[starts[1:]] == breaks[ends[:-1]]
     name[1:] = inside & _UPPER[written[starts[1:]]] & (capitals[1:] == 1) & (ends[1:] - starts[1:] > 1)
     unnamed = np.select([number, unit], [_NUMBER, _UNIT], words)
-    return Template(words, unnamed, np.where(name & ~number & ~unit, _NAME, unnamed))
+    return Template(words, unnamed, np.where(name & ~number & ~unit, _NAME, unnamed), np.concatenate(([True], ~inside)))
 
 
 @dataclass(frozen=True)
@@ -102,15 +108,20 @@ class BenchmarkIndex:
     window: np.ndarray  # number of the window, the same for both ways to write it
     at: np.ndarray  # first word of the window in its item
     counts: np.ndarray  # distinct windows per item
-    values: list[np.ndarray]  # per item, the hash of each value, 0 for other words
+    words: list[tuple[np.ndarray, np.ndarray]]  # per item, its words as written and with placeholders
+    short: dict[int, dict[int, list[int]]]  # number of words, hash of all of them, items; for those shorter than a window
 
 
 def index_items(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
-    """The hash table of the items' windows; items shorter than a window have none."""
-    keys, counts, values, entries, total = [], [], [], [], 0
+    """The hash tables of the items' windows and of the items shorter than a window; none without any word."""
+    keys, counts, words, entries, total = [], [], [], [], 0
+    short: dict[int, dict[int, list[int]]] = {}
     for key, text in items:
         held = template(text)
-        if len(held.words) < WINDOW:
+        n = len(held.words)
+        if n < WINDOW:
+            if n:
+                short.setdefault(n, {}).setdefault(int(arrow_text.shingle_hashes(held.words, n)[0]), []).append(key)
             continue
         full, first, nth = np.unique(arrow_text.shingle_hashes(held.full, WINDOW), return_index=True, return_inverse=True)
         unnamed, at = np.unique(arrow_text.shingle_hashes(held.unnamed, WINDOW), return_index=True)
@@ -119,13 +130,15 @@ def index_items(items: list[tuple[int, str]]) -> BenchmarkIndex | None:
                         np.concatenate((np.arange(len(full)), nth[at[named]])) + total, np.concatenate((first, at[named]))))
         keys.append(key)
         counts.append(len(full))
-        values.append(np.where(held.full != held.words, held.words, np.uint64(0)))
+        words.append((held.words, held.full))
         total += len(full)
-    if not keys:
+    if not keys and not short:
         return None
+    none = np.empty(0, dtype=np.int64)
+    entries.append((none.astype(np.uint64), none, none, none))
     hashes, item, window, at = (np.concatenate(column) for column in zip(*entries, strict=True))
     order = np.argsort(hashes, kind="stable")
-    return BenchmarkIndex(keys, hashes[order], item[order], window[order], at[order], np.array(counts), values)
+    return BenchmarkIndex(keys, hashes[order], item[order], window[order], at[order], np.array(counts), words, short)
 
 
 def replaced_alike(values: np.ndarray, found: np.ndarray, least_share: int) -> bool:
@@ -158,35 +171,65 @@ def copies(window: np.ndarray, offset: np.ndarray, least: int, reach: int) -> It
                 yield near
 
 
+def holds_passage(text: Template, item: tuple[np.ndarray, np.ndarray], offset: np.ndarray) -> bool:
+    """Whether a text has ``PASSAGE`` words of an item in a row, at one of the given distances from their places there."""
+    words, full = item
+    for shift in np.unique(offset).tolist():
+        start, end = max(0, -shift), min(len(words), len(text.words) - shift)
+        same = words[start:end] == text.words[start + shift:end + shift]
+        starts, ends = arrow_text.word_bounds(same | (full[start:end] == text.full[start + shift:end + shift]))
+        total = np.concatenate(([0], np.cumsum(same)))
+        if (total[ends] - total[starts] >= PASSAGE).any():
+            return True
+    return False
+
+
+def short_items(text: Template, index: BenchmarkIndex) -> list[int]:
+    """Items shorter than a window that stand in a text word for word, from the start of a sentence or line to an end."""
+    found: set[int] = set()
+    closes = np.append(text.opens[1:], True)
+    for n, items in index.short.items():
+        if len(text.words) >= n:
+            alone = text.opens[:len(text.words) - n + 1] & closes[n - 1:]
+            for held in items.keys() & set(arrow_text.shingle_hashes(text.words, n)[alone].tolist()):
+                found.update(items[held])
+    return sorted(found)
+
+
 def leaked_items(text: str, index: BenchmarkIndex, least_share: int = LEAST_SHARE) -> list[tuple[int, float, bool]]:
     """Items found in a text: key, share of windows, and whether all of them stand there with the item's own values."""
     text_words = template(text)
-    if len(text_words.words) < WINDOW:
-        return []
+    leaks = [(key, 1.0, True) for key in short_items(text_words, index)]
+    if len(text_words.words) < WINDOW or len(index.hashes) == 0:
+        return leaks
     full, unnamed = (arrow_text.shingle_hashes(words, WINDOW) for words in (text_words.full, text_words.unnamed))
     named = np.flatnonzero(full != unnamed)
     held, at = np.concatenate((full, unnamed[named])), np.concatenate((np.arange(len(full)), named))
     first = np.searchsorted(index.hashes, held)
     hits = np.flatnonzero(index.hashes[np.minimum(first, len(index.hashes) - 1)] == held)
     if len(hits) == 0:
-        return []
+        return leaks
     # One entry for each place in the text and each item that has its window.
     n = np.searchsorted(index.hashes, held[hits], "right") - first[hits]
     entry = np.repeat(first[hits] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
     place = np.repeat(at[hits], n)
     _, windows = np.unique(index.window[entry], return_index=True)
     shares = np.bincount(index.item[entry[windows]], minlength=len(index.items)) * 100 / index.counts
-    leaks = []
-    for k in np.flatnonzero(shares >= least_share):
+    long = np.bincount(index.item[entry], minlength=len(index.items)) > PASSAGE - WINDOW
+    for k in np.flatnonzero((shares >= least_share) | long):
         own = index.item[entry] == k
         window, start, there = index.window[entry[own]], index.at[entry[own]], place[own]
-        span = np.arange(WINDOW)
-        value, found = index.values[k][start[:, None] + span], text_words.words[there[:, None] + span]
+        words, full = index.words[k]
+        span = start[:, None] + np.arange(WINDOW)
+        value, found = np.where(words != full, words, np.uint64(0))[span], text_words.words[there[:, None] + np.arange(WINDOW)]
         unchanged = np.unique(window[((value == 0) | (value == found)).all(axis=1)])
         least = int(np.ceil(index.counts[k] * least_share / 100))
-        reach = len(index.values[k]) * (100 - least_share) // 100
-        if (len(unchanged) >= least or replaced_alike(value, found, least_share)
-                or any(replaced_alike(value[c], found[c], least_share) for c in copies(window, there - start, least, reach))):
+        reach = len(words) * (100 - least_share) // 100
+        if (len(unchanged) >= least
+                or shares[k] >= least_share and (
+                    replaced_alike(value, found, least_share)
+                    or any(replaced_alike(value[c], found[c], least_share) for c in copies(window, there - start, least, reach)))
+                or long[k] and holds_passage(text_words, index.words[k], there - start)):
             leaks.append((index.items[k], float(shares[k]) / 100, len(unchanged) == len(np.unique(window))))
     return leaks
 
@@ -200,8 +243,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: int = LE
     if values were changed. Null and empty texts hold nothing and are held by
     nothing; a repeated item is reported once. The benchmark is taken in
     blocks of bounded size, each matched against all documents in place, so no
-    document is shuffled. Items of fewer than ``WINDOW`` words are not looked
-    for, since ordinary text holds them too.
+    document is shuffled. Items of fewer than ``WINDOW`` words are reported where
+    they are a sentence or line of their own, since ordinary sentences hold them too.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")

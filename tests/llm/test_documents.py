@@ -141,6 +141,18 @@ def test_leaks_are_found_in_any_capitals_and_beside_any_letter(spark):
         assert found[0] and found[1] is False and (written != item or len(found) == 4)
 
 
+def test_long_passages_and_short_items_are_found(spark):
+    item = " ".join(f"{WORDS[k % 7]}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(59))
+    words = item.split()
+    texts = [f"Before it. {' '.join(words[7:52])} and after.", " ".join(words[:15]), "He asked: What is 7x8? Nobody knew.", "what is 7x8",
+             "What is 7x9?", "So what is 7x8 good for"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "What is 7x8?")], "item_id long, text string")
+    found = lambda items: {(r.doc_id, r.item_id) for r in decontamination.find_leaks(rows, items).collect()}
+    assert found(benchmark) == {(0, 1), (2, 2), (3, 2)}
+    assert found(benchmark.where("item_id = 2")) == {(2, 2), (3, 2)}
+
+
 def test_a_leak_beside_others_of_its_template_is_found(spark):
     item = "Last week Peter bought 12 red apples for 30 cents each and gave Maria half of the apples he had left over."
     second = item.replace("Peter", "Ahmed").replace("12", "45").replace("30", "80").replace("Maria", "Sofia")
