@@ -146,7 +146,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     A null text stays null, and a text without personal data is returned as it
     is. Columns other than ``doc_id`` and ``text`` are ignored; repeated rows
-    are replaced alike.
+    and rows without a ``doc_id`` are replaced alike.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("mark"))
@@ -159,6 +159,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
                .groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("at", "written"))).alias("written")))
     # The parts of the text between the entities, each followed by the next surrogate.
     parts = F.transform(F.split("text", _ANY), lambda part, i: F.concat(part, F.coalesce(F.get("written", i)["written"], F.lit(""))))
-    return (texts.join(written, ["doc_id", "mark"], "left")
-            .select("doc_id", F.when(F.col("written").isNull(), F.col("text")).otherwise(F.concat_ws("", parts)).alias("text"),
+    same = texts["doc_id"].eqNullSafe(written["doc_id"]) & (texts["mark"] == written["mark"])
+    return (texts.join(written, same, "left")
+            .select(texts["doc_id"], F.when(F.col("written").isNull(), F.col("text")).otherwise(F.concat_ws("", parts)).alias("text"),
                     F.coalesce(F.size("written"), F.lit(0)).alias("n_replaced")))

@@ -201,3 +201,12 @@ def test_surrogates_keep_type_format_and_identity(spark, nothing):
     assert re.fullmatch(r"Frau \w+ \w+ und Herr \w+ \w+", found[2][0]) and "Erika" not in found[2][0]
     assert found[1][0].endswith(f"{found[6][0]}!") and [found[k] for k in (3, 4, 5)] == [(texts[3], 0), (None, 0), ("", 0)]
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
+
+
+def test_rows_without_an_id_get_surrogates_too(spark):
+    # Personal data made up for the test.
+    texts = [(None, "Write to ann.lee@mail.example.com."), (None, "Call 10.20.30.40"), (1, "Write to ann.lee@mail.example.com."), (None, None)]
+    found = surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect()
+    assert sorted((r.doc_id or 0, r.n_replaced) for r in found) == [(0, 0), (0, 1), (0, 1), (1, 1)]
+    assert not any("ann.lee" in (r.text or "") or "10.20.30.40" in (r.text or "") for r in found)
+    assert len({r.text for r in found if "Write" in (r.text or "")}) == 1
