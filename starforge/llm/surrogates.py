@@ -2,7 +2,7 @@
 
 An entity always gets the same surrogate under the same key, wherever and
 however it is written, so texts stay coherent. Digits stay digits and letters
-stay letters, and a titled name gets one of the same gender and script.
+stay letters, and a name gets one of the same gender and script.
 Surrogates that meet each other or a real entity are drawn again.
 """
 
@@ -13,6 +13,56 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import store
 
+# Given names by which a person is found without a title, in English, French, German and Spanish.
+GIVEN = {
+    "woman": """
+        Abigail Adele Adriana Agnes Agnès Alejandra Alexandra Alice Alicia Amanda Amelia Amélie Amy Ana Andrea Angela Ángela Anita Anja
+        Anke Ann Anna Anne Annette Antje Astrid Aurélie Barbara Bárbara Beatrice Béatrice Beatriz Bettina Betty Birgit Brigitte Camille
+        Carla Carmen Carol Caroline Catherine Cécile Céline Chantal Charlotte Chloé Christiane Christina Christine Clara Claire Claudia
+        Colette Concepción Corinne Cristina Daniela Deborah Delphine Denise Diana Dolores Donna Doris Dorothy Elena Élodie Elisabeth
+        Élisabeth Elizabeth Elke Ella Ellen Emily Emma Erika Esther Eva Evelyn Florence Françoise Franziska Gabriela Gabriele Geneviève
+        Gisela Gloria Greta Hannah Hannelore Heather Heike Helen Helena Helga Hélène Inés Ines Inge Ingrid Irene Isabel Isabella Isabelle
+        Jacqueline Jana Jane Janet Jeanne Jennifer Jessica Joan Johanna Josefina Juana Judith Julia Julie Juliette Karen Karin Katharina
+        Katherine Kathrin Katja Kimberly Kerstin Laura Lea Léa Lena Leonie Linda Lisa Lucía Lucia Lucie Luisa Madeleine Manon Manuela
+        Margaret Margarita María Maria Marie Marina Marion Marlene Marta Martha Martina Martine Mary Mathilde Melanie Mercedes Mia
+        Michelle Mónica Monica Monika Monique Nadine Nancy Natalia Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Pauline Petra
+        Pilar Rachel Raquel Rebecca Renate Rita Rocío Rosa Rosario Ruth Sabine Samantha Sandra Sara Sarah Sharon Silke Silvia Simone
+        Sofía Sofia Sophia Sophie Stefanie Stephanie Stéphanie Susan Susanne Sylvie Teresa Theresa Ulrike Ursula Ute Valérie Vanessa Vera
+        Verónica Véronique Victoria Virginie Yolanda Yvonne Zoé""",
+    "man": """
+        Aaron Adam Adrian Adrián Alain Alan Albert Alberto Alejandro Alexander Alexandre Alfredo Alfonso Álvaro Andreas Andrés André Andrew
+        Ángel Anthony Antoine Antonio Arnaud Arthur Benjamin Bernard Bernd Bernhard Björn Brian Bruno Carl Carlos Charles Christian
+        Christoph Christophe Christopher Claude Clemens Daniel David Denis Dennis Didier Diego Dieter Dirk Dominik Dominique Donald
+        Douglas Eduardo Edward Emil Emilio Emmanuel Enrique Eric Éric Erich Ernesto Étienne Fabian Felipe Felix Félix Fernando Florian
+        Francisco Franck François Frank Frédéric Friedrich Fritz Gabriel Gary George Georg Georges Gérard Gerhard Gilles Gregory Guillaume
+        Guillermo Günter Günther Gustavo Hans Harald Heinrich Heinz Helmut Henri Henry Herbert Hermann Holger Horst Hugo Ignacio Jack
+        Jacques Jaime James Jan Javier Jason Jean Jeffrey Jens Jérôme Jesús Joachim Johann Johannes John Jonas Jonathan Jörg Jorge José
+        Jose Joseph Joshua Juan Julien Julio Jürgen Karl Kenneth Kevin Klaus Kurt Larry Laurent Lars Leon Léon Louis Luc Lucas Luis Lukas
+        Ludwig Manfred Manuel Marc Marcel Marco Marcos Mario Mark Markus Martin Mathieu Matthew Matthias Max Maximilian Michael Michel
+        Miguel Moritz Nicholas Nicolas Niklas Norbert Olivier Oliver Oscar Óscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip
+        Philipp Philippe Pierre Rafael Rainer Ralf Ramón Raúl Raymond Ricardo Richard Robert Roberto Roger Roland Ronald Rubén Rudolf
+        Ryan Samuel Santiago Scott Sebastian Sébastien Sergio Simon Stefan Stephen Stéphane Steven Sven Thierry Thomas Timothy Tobias
+        Tomás Ulrich Uwe Vicente Victor Víctor Vincent Walter Werner William Wolfgang Xavier Yann Yves""",
+}
+
+
+def _named(gender: str) -> str:
+    """A known given name, further given names, initials and particles, and a family name."""
+    return (r"(?<![\p{L}\p{N}_])(?=\p{Lu}\p{L}++[ -])(?:" + "|".join(GIVEN[gender].split()) + r")(?:-\p{Lu}\p{L}++)?"
+            r"(?: \p{Lu}\.)*+(?: (?:von|van|der|den|zu|de|du|del|la|las|los|le|di|da))*+"
+            r" \p{Lu}['’]?\p{L}++(?:-\p{Lu}\p{L}++)?(?: \p{Lu}\p{L}++)?")
+
+
+TITLES = {"woman": r"(?:Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа)\.? ", "man": r"(?:Mr|Monsieur|Herr|Señor|Sr|Господин)\.? "}
+_TITLE = "^(" + "|".join(TITLES.values()) + ")"
+
+# National phone numbers: an area code with its leading zero and a number, pairs
+# of digits, groups of nine digits, and ten digits with or without a leading one.
+NATIONAL_PHONE = (r"(?<![\w.,-])(?<!\d )(?:0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4}|\d{8,9})"
+                  r"|0[1-9]\d{1,3}(?: ?[/-] ?| )(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})"
+                  r"|[6-9]\d{2}(?:[ -]\d{3}[ -](?!000)\d{3}|(?:[ -]\d{2}){3})|9\d[ -]\d{3}[ -]\d{2}[ -]\d{2}"
+                  r"|(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4})(?!\w| \d)")
+
 # What counts as an entity, in order of precedence. Possessive quantifiers
 # keep the search linear in texts without blanks.
 PATTERNS = {
@@ -22,9 +72,8 @@ PATTERNS = {
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
-             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
-    "woman": r"\b(?:Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Госпожа)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
-    "man": r"\b(?:Mr|Monsieur|Herr|Señor|Sr|Господин)\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
+             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])|" + NATIONAL_PHONE,
+    **{gender: rf"\b{title}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?|{_named(gender)}" for gender, title in TITLES.items()},
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -50,7 +99,7 @@ def _kind(entity: Column) -> Column:
 
 def _identity(kind: Column, entity: Column) -> Column:
     """What stays the same however an entity is written."""
-    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("woman", "man"), F.regexp_replace(entity, r"^\S+ ", ""))
+    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("woman", "man"), F.regexp_replace(entity, _TITLE, ""))
             .when(kind == "iban", F.regexp_replace(entity, " ", ""))
             .when(kind == "address", entity).otherwise(F.regexp_replace(entity, "[^0-9]", "")))
 
@@ -109,7 +158,7 @@ def _written(entity: Column, kind: Column, identity: Column, surrogate: Column)
         F.substring(surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), F.when(
             kind == "iban", F.lit("[^A-Z0-9]")).otherwise(F.lit("[^0-9]")), F.lit(""))), F.lit(1))).otherwise(c))
     return (F.when(kind.isin("email", "address"), surrogate)
-            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, r"^(\S+ )", 1), surrogate))
+            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _TITLE, 1), surrogate))
             .otherwise(F.concat_ws("", places)))
 
 

@@ -210,3 +210,20 @@ def test_rows_without_an_id_get_surrogates_too(spark):
     assert sorted((r.doc_id or 0, r.n_replaced) for r in found) == [(0, 0), (0, 1), (0, 1), (1, 1)]
     assert not any("ann.lee" in (r.text or "") or "10.20.30.40" in (r.text or "") for r in found)
     assert len({r.text for r in found if "Write" in (r.text or "")}) == 1
+
+
+def test_national_phone_numbers_and_names_without_a_title(spark):
+    # Personal data made up for the test.
+    phones = ["06 12 34 56 78", "0612345678", "01.23.45.67.89", "030 1234567", "0171/2345678", "089 123 45 67", "612 345 678", "91 123 45 67",
+              "020 7946 0958", "555 123 4567", "1-800-555-0199"]
+    names = ["Erika Muster", "Jean-Luc Moreau", "John F. Miller", "María de la Cruz", "Ludwig van Hoven", "Élodie Petit"]
+    kept = ["on 01.02.2024 at 12:30", "01/02/2024", "650 000 000 people", "1 650 123 456", "version 1.2.3", "Anna went home", "the red House Door"]
+    texts = [f"Ask {x}, please." for x in phones + names + kept] + ["Frau Erika Muster"]
+    found = [r.text for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    for k, phone in enumerate(phones):
+        assert found[k] != texts[k] and re.sub(r"\d", "0", found[k]) == re.sub(r"\d", "0", texts[k]), phone
+    for k, name in enumerate(names, len(phones)):
+        assert re.fullmatch(r"Ask \w+ \w+, please\.", found[k]) and not set(name.split()) & set(found[k].split()), name
+    assert found[len(phones) + len(names):-1] == texts[len(phones) + len(names):-1]
+    assert found[-1] == f"Frau {found[len(phones)][4:-9]}"
