@@ -30,8 +30,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept and doc_id <> keep_id"))
+    """Keeps one row of each group of equal texts, also of rows that share a ``doc_id`` or have none."""
+    spark = docs.sparkSession
+    groups = exact_dedup.exact_duplicates(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    judged = store(groups.where("n > 1 or not kept"), spark, "copies")
+    named = bounded_broadcast(judged.select(F.col("doc_id").alias("id"), "text_sha256", "kept"))
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), " \t\n\v\f\r", ""), 256)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("id")) & (digest == F.col("text_sha256"))
+    # Rows that share both the id and the text of the one that stays: the longest of them is it.
+    repeated = (docs.join(named.where("kept"), same).groupBy("id", "text_sha256")
+                .agg(F.max_by(F.struct(*docs.columns), F.coalesce(F.length("text"), F.lit(-1))).alias("row")).select("row.*"))
+    return docs.join(named, same, "left_anti").select(docs.columns).union(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ def possible_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: i
     side = lambda end: signed.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n"), F.col("odd").alias(f"{end}_odd"))
     differing = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(differing * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"))
+            .where(differing * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b").distinct())
 
 
 def linked_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -157,7 +157,8 @@ def linked_pairs(pairs: DataFrame, documents: DataFrame, size: int, percent: int
 
     left, right = side("a"), side("b")
     return (left.join(bounded_broadcast(pairs), "a").join(right, ["b", "fragment"])
-            .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_held", "b_held")).alias("common"))
+            .select("a", "b", "a_n", "b_n", "fragment", F.size(F.array_intersect("a_held", "b_held")).alias("common"))
+            .groupBy("a", "b", "a_n", "b_n", "fragment").agg(F.max("common").alias("common"))  # a repeated row counts once
             .groupBy("a", "b", "a_n", "b_n").agg(F.sum("common").alias("common"))
             .where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent)
             .select("a", "b"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starforge.llm import (bpe, components, decontamination, exact_dedup, jaccard_join, secrets, surrogates, toxicity,
                            training_order)
 
@@ -76,6 +77,20 @@ def test_repeated_rows_keep_one(spark):
     assert sum(r.kept for r in found) == 1 and {r.keep_id for r in found} == {2}
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    rows = [(1, "same"), (1, "same"), (1, "sa me"), (2, "same"), (None, "same"), (None, "other"), (None, "other"), (3, "third"), (4, None),
+            (4, ""), (5, "a"), (5, "b"), (6, "b")]
+    kept = corpus_pipeline.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "other"), (1, "sa me"), (3, "third"), (4, ""), (5, "a"), (5, "b")]
+
+
+def test_a_repeated_row_adds_nothing_to_its_similarity(spark):
+    words = [f"w{k}" for k in range(50_000)]
+    rows = [(1, " ".join(words[:40_000])), (1, " ".join(words[:40_000])), (2, " ".join(words[10_000:]))]
+    found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 2)]
+
+
 @pytest.fixture(scope="module")
 def definition() -> str:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
