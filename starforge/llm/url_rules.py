@@ -11,16 +11,17 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.config import bounded_broadcast
+from starforge.llm.components import store
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 BLOCK = "label=block"
 
-# Least share of labelled URLs that a combination needs, least number of them,
-# least share of its URLs that are to be blocked, and rules kept at most.
-LEAST_SUPPORT = 0.002
+# Least number of labelled URLs that a combination needs, and least share of
+# its URLs that are to be blocked.
 LEAST_URLS = 10
 LEAST_CONFIDENCE = 0.7
-MOST_RULES = 10_000
 
 # Labelled URLs read at most for mining, chosen by a hash.
 SAMPLE_ROWS = 200_000
@@ -73,29 +74,40 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
                               .otherwise(F.array().cast("array<string>"))).alias("items")))
     total = known.count()
     spark = labelled.sparkSession
-    schema = "rule int, tokens array<string>, confidence double, support double"
+    schema = "rule long, tokens array<string>, confidence double, support double"
     if not total:
         return spark.createDataFrame([], schema)
-    support = max(LEAST_SUPPORT, LEAST_URLS / total)
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=LEAST_CONFIDENCE).fit(known)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, LEAST_URLS / total), minConfidence=LEAST_CONFIDENCE).fit(known)
     found = (model.associationRules.where(F.col("consequent")[0] == BLOCK)
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-             .orderBy(F.desc("confidence"), F.desc("support"), "tokens").limit(MOST_RULES).collect())
-    kept: list[tuple] = []
-    parts: list[frozenset] = []
-    for row in sorted(found, key=lambda r: (-r.confidence, len(r.tokens), r.tokens)):
-        own = frozenset(row.tokens)
-        if not any(part <= own for part in parts):
-            parts.append(own)
-            kept.append((len(kept), row.tokens, row.confidence, row.support))
-    return spark.createDataFrame(kept, schema)
+             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
+    return smallest_rules(store(found, spark, "found-rules")).select(
+        F.monotonically_increasing_id().alias("rule"), "tokens", "confidence", "support")
+
+
+def smallest_rules(rules: DataFrame) -> DataFrame:
+    """The rules of which no part is a rule with at least their confidence.
+
+    Goes from short rules to long ones: what is left of a length stays, and
+    longer rules that it makes needless are dropped.
+    """
+    spark = rules.sparkSession
+    kept = rules.limit(0)
+    while (length := rules.agg(F.min(F.size("tokens"))).first()[0]) is not None:
+        level = rules.where(F.size("tokens") == length)
+        kept = kept.union(level)
+        part = level.select(F.col("tokens")[0].alias("token"), F.col("tokens").alias("part"), F.col("confidence").alias("least"))
+        longer = rules.where(F.size("tokens") > length)
+        needless = (longer.select("tokens", "confidence", F.explode("tokens").alias("token")).join(part, "token")
+                    .where((F.col("least") >= F.col("confidence")) & (F.size(F.array_except("part", "tokens")) == 0)).select("tokens"))
+        rules = store(longer.join(needless, "tokens", "left_anti"), spark, "longer-rules")
+    return store(kept, spark, "rules")
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct ``url`` values that hold every token of some rule."""
     index = rules.select("rule", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     return (urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
-            .join(F.broadcast(index), "token")  # at most MOST_RULES rules
+            .join(bounded_broadcast(index), "token")
             .groupBy("url", "rule").agg(F.count("*").alias("held"), F.first("n").alias("n"))
             .where("held = n").select("url").distinct())
 

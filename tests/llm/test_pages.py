@@ -44,3 +44,12 @@ def test_longest_curated_rule_wins_and_mined_rules_fill_in(spark):
     assert found == {0: ("a.example.net", "/en/1", "example.net/en/", "allow"), 1: ("x.net", "/", "net/", "block"),
                      2: ("x.net", "", None, "allow"), 3: ("notnet", "/", None, "allow"), 4: ("bets99.test", "/win/7", None, "block"),
                      5: ("news1.test", "/b", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow")}
+
+
+def test_long_urls_and_rare_hosts_leave_no_rule_out(spark):
+    long = "http://long.test/" + "/".join("abcdefghijkl")
+    labelled = ([(long, True)] * 30 + [(f"http://weaker.test/{k}", k % 10 > 0) for k in range(40)] + [(f"http://rare.test/{k}", True) for k in range(12)]
+                + [(f"http://plain{k}.example/{k}", False) for k in range(8000)])
+    mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, blocked boolean"))
+    rules = {tuple(r.tokens) for r in mined.collect()}
+    assert {("host=weaker",), ("host=rare",), ("host=long",), ("path=a",)} <= rules and max(map(len, rules)) == 1
