@@ -1,7 +1,8 @@
 """Cleans a corpus in stages and encodes what is left.
 
 Each stage reads what its predecessor kept, written as Parquet in between, and
-returns the columns of ``documents``; the last returns token ids.
+returns the columns of ``documents``; the last returns token ids and a digest
+of the text that they decode to.
 
     from corpus_pipeline import run
     run(spark, "/data/tables").write.parquet("/data/tokens")
@@ -54,8 +55,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document left."""
-    return bpe.encode_documents(docs, jobs.tokenizer_definition(), decode=False)
+    """Token ids of every document left, and the SHA-256 of what they decode to."""
+    encoded = bpe.encode_documents(docs, jobs.tokenizer_definition())
+    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

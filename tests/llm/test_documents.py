@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -110,6 +111,11 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(spark, definition, nothi
     assert bpe.encode_documents(nothing, definition).count() == 0
 
 
+def test_the_corpus_is_decoded_again(spark, documents):
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode(spark, documents, "").collect()}
+    assert found == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text in enumerate(made_up_texts())}
+
+
 def test_every_sequence_has_a_slot_and_reads_back(spark, documents, definition, tmp_path, nothing):
     folder, end, length = f"file://{tmp_path}/order", 50256, 16
     sequences = training_order.token_sequences(documents, definition, length, end)
