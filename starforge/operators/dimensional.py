@@ -66,12 +66,16 @@ def max_id(existing: DataFrame, id_col: str) -> Column:
     return F.coalesce(existing.select(F.max(id_col)).scalar(), F.lit(0))
 
 
-def one_per_key(rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+def one_per_key(rows: DataFrame, key: str, attrs: list[str], landed: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL key; when attributes conflict, the smallest tuple wins.
 
+    With ``landed``, columns that order the rows' batches, that is the smallest
+    tuple of the first batch with the key, and the columns are returned too.
+
     Tuples compare attribute by attribute, NULL before any value, strings by
     Unicode code point. Partial aggregation runs before the shuffle.
     """
+    attrs = [*landed, *attrs]
     if not attrs:
         return rows.select(key).where(F.col(key).isNotNull()).distinct()
     best = F.min(F.struct(*[F.col(a) for a in attrs])).alias("_best")
@@ -92,15 +96,17 @@ class DimensionSpec:
     large: bool = False           # number new keys with range-partitioned offsets
 
 
-def load_dimension(spec: DimensionSpec, candidates: DataFrame, existing: DataFrame) -> DataFrame:
+def load_dimension(spec: DimensionSpec, candidates: DataFrame, existing: DataFrame,
+                   landed: tuple[str, ...] = ()) -> DataFrame:
     """New rows for one dimension: unseen keys only, ids after the stored ones.
 
     ``candidates`` holds the key and attribute columns under the dimension's
     names, repeats allowed. NULL keys are never stored. A default member is
     added only while the stored dimension is empty and takes the id after
-    the batch's own new keys.
+    the batch's own new keys. With ``landed``, columns that order several
+    batches, keys get the ids that loading one batch after the other gives.
     """
-    per_key = one_per_key(candidates, spec.key, spec.attrs).withColumn("_default", F.lit(False))
+    per_key = one_per_key(candidates, spec.key, spec.attrs, landed).withColumn("_default", F.lit(False))
     if spec.default is not None:
         first_load = existing.select(F.count(F.lit(1))).scalar() == 0
         member = per_key.sparkSession.createDataFrame(
@@ -110,6 +116,6 @@ def load_dimension(spec: DimensionSpec, candidates: DataFrame, existing: DataFra
         per_key = per_key.unionByName(member)
     fresh = new_rows(per_key, existing, spec.key)
     if spec.id_col is not None:
-        fresh = surrogate_keys(fresh, ["_default", spec.key], spec.id_col, max_id(existing, spec.id_col),
+        fresh = surrogate_keys(fresh, ["_default", *landed, spec.key], spec.id_col, max_id(existing, spec.id_col),
                                partitioned=spec.large)
     return fresh.select(*spec.columns)

@@ -59,23 +59,27 @@ def split_staging(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, quarantine
 
 
-def new_visa_rows(staged: DataFrame, dim_visa: DataFrame) -> DataFrame:
+# Columns that put the extract files of an archive in landing order.
+LANDED = ("landed_at", "src_file")
+
+
+def new_visa_rows(staged: DataFrame, dim_visa: DataFrame, landed: tuple[str, ...] = ()) -> DataFrame:
     """Unseen visa types (exact text), ids in code-point order after the stored ones."""
-    return load_dimension(VISA, staged.select(F.col("visatype").alias("visa_type")), dim_visa)
+    return load_dimension(VISA, staged.select(F.col("visatype").alias("visa_type"), *landed), dim_visa, landed)
 
 
-def new_date_rows(staged: DataFrame, dim_date: DataFrame) -> DataFrame:
+def new_date_rows(staged: DataFrame, dim_date: DataFrame, landed: tuple[str, ...] = ()) -> DataFrame:
     """Unseen arrival days with their filed year and month (the smallest pair per day)."""
     cands = staged.select(F.col("string_date").alias("immigration_date"),
                           F.col("year").cast("double").alias("year"),
-                          F.col("month").cast("double").alias("month"))
-    return load_dimension(DATE, cands, dim_date)
+                          F.col("month").cast("double").alias("month"), *landed)
+    return load_dimension(DATE, cands, dim_date, landed)
 
 
-def new_country_rows(staged: DataFrame, dim_country: DataFrame) -> DataFrame:
+def new_country_rows(staged: DataFrame, dim_country: DataFrame, landed: tuple[str, ...] = ()) -> DataFrame:
     """Unseen country codes, keyed by the code itself, with the smallest staged name."""
-    cands = staged.select(F.col("country_code").try_cast("int").alias("country_id"), "country")
-    return load_dimension(COUNTRY, cands, dim_country)
+    cands = staged.select(F.col("country_code").try_cast("int").alias("country_id"), "country", *landed)
+    return load_dimension(COUNTRY, cands, dim_country, landed)
 
 
 def new_state_rows(demographics: DataFrame, dim_state: DataFrame) -> DataFrame:
@@ -94,15 +98,27 @@ def classify(staged: DataFrame, dim_state: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def resolve_ids(accepted: DataFrame, dim_visa: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Swap natural values for dimension ids (size-checked broadcast joins)."""
+def resolve_ids(accepted: DataFrame, dim_visa: DataFrame, dim_date: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Swap natural values for dimension ids (size-checked broadcast joins), keeping the columns ``keep``."""
     visas = bounded_broadcast(dim_visa.select(F.col("visa_type").alias("_vt"), "visa_id"))
     dates = bounded_broadcast(dim_date.select(F.col("immigration_date").alias("_d"), "date_id"))
     return (accepted
             .join(visas, F.col("visatype") == F.col("_vt"))
             .join(dates, F.col("string_date") == F.col("_d"))
             .select("cicid", F.col("country_code").try_cast("int").alias("country_id"),
-                    "usa_state_id", "date_id", "visa_id"))
+                    "usa_state_id", "date_id", "visa_id", *keep))
+
+
+def first_facts(cleaned: DataFrame, star: Star) -> DataFrame:
+    """The fact that loading several extract files in landing order stores for each ``cicid``.
+
+    It comes from the first file with a row that is neither too long nor
+    rejected; conflicting rows of that file resolve to the smallest ids.
+    """
+    accepted = classify(cleaned.where(~too_long(cleaned)), star.dim_usa_state).where(F.col("reason").isNull())
+    first = F.min(F.struct(*LANDED, "country_id", "usa_state_id", "date_id", "visa_id")).alias("first")
+    return (resolve_ids(accepted, star.dim_visa, star.dim_date, LANDED).groupBy("cicid").agg(first)
+            .select("cicid", "first.*").drop("landed_at").withColumnRenamed("src_file", "first_loaded_file"))
 
 
 def fact_candidates(staged: DataFrame, star: Star) -> tuple[DataFrame, DataFrame, DataFrame]:

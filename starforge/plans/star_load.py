@@ -1,10 +1,11 @@
 """Batch loading of the arrivals star: land, stage, load dimensions, load the fact, report.
 
 ``run_star_load`` is the entry point for one batch. It is safe to rerun: the
-archive gains the batch again, but every loader only appends keys it has not
-stored, so a rerun after a stop at any step converges to the star an
-uninterrupted run builds. ``replay_archive`` runs it once per extract file in
-landing order, as a daily batch would have over history.
+archive replaces the batch's files, and every loader only appends keys it has
+not stored, so a rerun after a stop at any step converges to the star an
+uninterrupted run builds. ``replay_files`` runs it once per extract
+file in landing order; ``star_changes.load_archive`` gives the same star in one
+pass over the archive.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from starforge.operators.cleaning import clean_arrivals
 from starforge.sources import landing
 from starforge.sources.star_store import TABLE_ORDER, StarStore
 from starforge.sources.tables import Inputs, read_inputs
+from starforge.sources.versions import PartedTable
 
 STEPS = ["landing", "staging", "dimensions", "fact"]
 
@@ -29,7 +31,9 @@ REPORT_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in [
     "staged_rows", "quarantined_rows", "rejected_rows", "duplicate_rows", "already_loaded_rows",
     "inserted_rows", "visa_rows", "date_rows", "country_rows", "state_rows", "fact_rows"]])
 
-FACT_LOG_SCHEMA = T.StructType([T.StructField("cicid", T.DoubleType()), T.StructField("batch", T.StringType())])
+# Staged rows that could not be loaded, with the reason and their batch.
+REJECT_SCHEMA = T.StructType([*schemas.STAGING_SCHEMA.fields, T.StructField("reason", T.StringType()),
+                              T.StructField("batch", T.StringType())])
 
 
 class LoadInterrupted(RuntimeError):
@@ -62,10 +66,6 @@ class Zones:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
-    @property
-    def fact_log(self) -> str:
-        return f"{self.root}/fact_load_log"
-
     @property
     def star(self) -> str:
         return f"{self.root}/star"
@@ -73,7 +73,7 @@ class Zones:
 
 def land_arrivals_batch(batch: DataFrame, state_codes: DataFrame, country_codes: DataFrame,
                         zones: Zones) -> DataFrame:
-    """Clean a raw batch, replace the latest-batch folder with it and append it to the archive.
+    """Clean a raw batch, replace the latest-batch folder with it and put its files in the archive.
 
     The batch is read from its own source, then written once to the
     latest-batch folder; the archive copy is read back from there, so the
@@ -83,7 +83,7 @@ def land_arrivals_batch(batch: DataFrame, state_codes: DataFrame, country_codes:
     cleaned = clean_arrivals(batch, state_codes, country_codes)
     landing.delta_replace(cleaned, zones.latest)
     latest = landing.read_landed(spark, zones.latest)
-    landing.archive_append(latest, zones.archive)
+    landing.archive_files(latest, zones.archive)
     return latest
 
 
@@ -131,11 +131,11 @@ def load_states(store: StarStore) -> None:
 def load_fact(store: StarStore, zones: Zones, batch: str, stop_after: str | None = None) -> Row:
     """Append one fact per unseen loadable cicid; write rejects; return the row classes.
 
-    The record of which batch stored a fact and the rejects are written before
-    the facts, each in the batch's own partition. A load stopped anywhere and
-    run again under the same ``batch`` rewrites those partitions, and leaves
-    the record alone once the facts are stored. Nothing is appended unless
-    every staged row is accounted for.
+    Each fact is stored together with its ``batch``, so a load that is stopped
+    anywhere and run again, or a batch that is loaded again later, never
+    changes where an earlier fact came from. The rejects of the batch replace
+    those of its last load. Nothing is appended unless every staged row is
+    accounted for.
 
     Per-record candidates are written to the work folder first, so the
     classes are counted from the same frozen rows the append uses, and the
@@ -152,19 +152,16 @@ def load_fact(store: StarStore, zones: Zones, batch: str, stop_after: str | None
     total = report.rejected_rows + report.duplicate_rows + report.already_loaded_rows + report.inserted_rows
     if total != report.staged_rows:
         raise RuntimeError(f"row classes add up to {total}, staged rows are {report.staged_rows}")
-    new_facts = flagged.where(~F.col("stored"))
-    _write_of_batch(new_facts.select("cicid"), batch, zones.fact_log)
-    _maybe_stop(stop_after, "fact log")
-    _write_of_batch(rejects, batch, zones.rejects)
+    rejected_rows(spark, zones).replace(rejects.withColumn("batch", F.lit(batch)), F.lit(batch), [batch])
     _maybe_stop(stop_after, "rejects")
-    store.append("fact_immigration", new_facts.select(*schemas.FACT_SCHEMA.fieldNames()))
+    new_facts = flagged.where(~F.col("stored")).withColumn("first_loaded_file", F.lit(batch))
+    store.append("fact_immigration", new_facts.select(*schemas.STORED_FACT_SCHEMA.fieldNames()))
     return report
 
 
-def _write_of_batch(rows: DataFrame, batch: str, path: str) -> None:
-    """Replace the rows that a batch has under ``path``; without rows, what is there stays."""
-    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+def rejected_rows(spark: SparkSession, zones: Zones) -> PartedTable:
+    """The rows that could not be loaded, one part for each batch."""
+    return PartedTable(spark, zones.rejects, REJECT_SCHEMA)
 
 
 def run_star_load(batch: DataFrame, demographics: DataFrame, state_codes: DataFrame,
@@ -244,15 +241,16 @@ def replay_files(inputs: Inputs, root: str) -> list[tuple[Row, DataFrame, dict]]
 
 def facts_with_origin(root: str, spark: SparkSession) -> DataFrame:
     """Stored facts with natural values and the batch that stored each one."""
-    zones = Zones(root)
-    star = StarStore(spark, zones.star).star()
-    log = spark.read.schema(FACT_LOG_SCHEMA).parquet(zones.fact_log)
-    f = star.fact_immigration
+    return named_facts(StarStore(spark, Zones(root).star))
+
+
+def named_facts(store: StarStore) -> DataFrame:
+    """Stored facts with the values of their dimension rows and the batch that stored each."""
+    star, f = store.star(), store.facts()
     f = f.join(bounded_broadcast(star.dim_usa_state.select("usa_state_id", "state_code")), "usa_state_id")
     f = f.join(bounded_broadcast(star.dim_visa.select("visa_id", "visa_type")), "visa_id")
     f = f.join(bounded_broadcast(star.dim_date.select("date_id", "immigration_date")), "date_id")
-    return (f.join(log.withColumnRenamed("batch", "first_loaded_file"), "cicid", "left")
-            .select("cicid", "country_id", "state_code", "immigration_date", "visa_type", "first_loaded_file"))
+    return f.select("cicid", "country_id", "state_code", "immigration_date", "visa_type", "first_loaded_file")
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -305,29 +303,3 @@ def resume_star_load(spark: SparkSession, tables_dir: str, stop_after: str = "di
     run_inputs(inputs, root).collect()
     run_inputs(inputs, root).collect()
     return StarStore(spark, Zones(root).star).read("fact_immigration")
-
-
-def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every extract file loaded in landing order into one star; facts with their origin file."""
-    root = new_work_dir(spark, "star-replay")
-    replay_files(read_inputs(spark, tables_dir), root)
-    return facts_with_origin(root, spark)
-
-
-BATCH_REPORT_SCHEMA = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("landed_at", T.TimestampNTZType())]
-    + [T.StructField(n, T.LongType()) for n in [
-        "staged_rows", "quarantined_rows", "rejected_rows", "duplicate_rows", "already_loaded_rows",
-        "inserted_rows", "new_visa_rows", "new_date_rows", "new_country_rows", "new_state_rows",
-        "new_fact_rows"]])
-
-
-def replay_batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One load report per extract file, loaded in landing order into one star."""
-    root = new_work_dir(spark, "star-replay")
-    rows = []
-    for b, r, grew in replay_files(read_inputs(spark, tables_dir), root):
-        rows.append((b.src_file, b.landed_at, r.staged_rows, r.quarantined_rows, r.rejected_rows,
-                     r.duplicate_rows, r.already_loaded_rows, r.inserted_rows, grew["dim_visa"],
-                     grew["dim_date"], grew["dim_country"], grew["dim_usa_state"], grew["fact_immigration"]))
-    return spark.createDataFrame(rows, BATCH_REPORT_SCHEMA)

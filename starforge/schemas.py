@@ -68,6 +68,9 @@ DIM_USA_STATE_SCHEMA = _struct([("usa_state_id", I), ("state_code", S), ("state"
 DIM_COUNTRY_SCHEMA = _struct([("country_id", I), ("country", S)])
 FACT_SCHEMA = _struct([("cicid", D), ("country_id", I), ("usa_state_id", I), ("date_id", I), ("visa_id", I)])
 
+# Facts are stored together with the batch that each came from.
+STORED_FACT_SCHEMA = _struct([*((f.name, f.dataType) for f in FACT_SCHEMA.fields), ("first_loaded_file", S)])
+
 STAR_SCHEMAS = {
     "dim_visa": DIM_VISA_SCHEMA,
     "dim_date": DIM_DATE_SCHEMA,

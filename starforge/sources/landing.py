@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.sources.versions import PartedTable
 
 # CSV dialect of the landed demographics file: commas, no header, fields with
 # commas or quotes wrapped in double quotes and inner quotes doubled. Blanks
@@ -18,9 +19,20 @@ CSV_OPTIONS = {
 }
 
 
-def archive_append(df: DataFrame, path: str) -> None:
-    """Add a batch to the full-history Parquet archive, keeping every earlier batch."""
-    df.write.mode("append").parquet(path)
+def archive(spark: SparkSession, path: str) -> PartedTable:
+    """The full-history archive of cleaned rows, one part for each extract file."""
+    return PartedTable(spark, path, schemas.CLEANED_SCHEMA)
+
+
+def archive_files(df: DataFrame, path: str) -> None:
+    """Put the extract files of a cleaned batch in the archive.
+
+    A file that is there already is replaced and the others stay, so that a
+    stopped or repeated landing leaves each file once.
+    """
+    name = F.coalesce("src_file", F.lit(""))
+    files = [r.name for r in df.select(name.alias("name")).distinct().collect()]
+    archive(df.sparkSession, path).replace(df, name, files)
 
 
 def delta_replace(df: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 
 from starforge import schemas
 from starforge.plans import star_load
-from starforge.plans.star_load import LoadInterrupted, StarStore, Zones, facts_with_origin, run_star_load
+from starforge.plans.star_load import LoadInterrupted, StarStore, Zones, facts_with_origin, rejected_rows, run_star_load
 from starforge.sources import landing
 
 LANDED = dt.datetime(2016, 2, 5, 8, 0)
@@ -79,7 +79,7 @@ def test_two_batches(spark, tables):
     assert r2.fact_rows == 10
     countries = {r.country_id: r.country for r in store.read("dim_country").collect()}
     assert countries[687] == "ARGENTINA " and countries[998] == "Other" and countries[999] == "Other"
-    reasons = {r.cicid: r.reason for r in spark.read.parquet(Zones(root).rejects).collect()}
+    reasons = {r.cicid: r.reason for r in rejected_rows(spark, Zones(root)).read().collect()}
     assert reasons == {9.0: "unknown_state", 10.0: "null_visatype"}
 
 
@@ -93,7 +93,7 @@ def test_reload_adds_nothing(spark, tables):
         first.visa_rows, first.date_rows, first.country_rows, first.state_rows, first.fact_rows)
 
 
-@pytest.mark.parametrize("step", ["landing", "staging", "dimensions", "fact log", "rejects", "fact"])
+@pytest.mark.parametrize("step", ["landing", "staging", "dimensions", "rejects", "fact"])
 def test_restart_converges(spark, tables, step):
     clean_root = tempfile.mkdtemp(prefix="star-")
     _load(tables, clean_root, 1)
@@ -106,7 +106,7 @@ def test_restart_converges(spark, tables, step):
     for table in schemas.STAR_SCHEMAS:
         assert sorted(a.read(table).collect()) == sorted(b.read(table).collect()), table
     assert sorted(facts_with_origin(clean_root, spark).collect()) == sorted(facts_with_origin(root, spark).collect())
-    rejects = [sorted(spark.read.parquet(Zones(r).rejects).select("cicid", "reason", "batch").collect(), key=str) for r in (clean_root, root)]
+    rejects = [sorted(rejected_rows(spark, Zones(r)).read().select("cicid", "reason", "batch").collect(), key=str) for r in (clean_root, root)]
     assert rejects[0] == rejects[1]
 
 
