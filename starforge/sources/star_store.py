@@ -86,9 +86,26 @@ class StarStore:
         return Star(**{t: self.read(t) for t in schemas.STAR_SCHEMAS})
 
     def register(self, database: str) -> None:
-        """Expose the tables to SQL as external Parquet tables in ``database``."""
+        """Create the tables that ``database`` lacks and let all of them show this star's current versions.
+
+        Columns have their declared types and text widths, so that SQL can also
+        insert into the tables. Tables that exist keep their rows.
+        """
+        self.create_tables()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for table, schema in TABLES.items():
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) "
-                           f"USING parquet LOCATION '{self.path(table)}'")
+            name, folder = f"`{database}`.`{table}`", self.path(table)
+            cols = ", ".join(f"`{f.name}` {declared_type(f)}" for f in schema.fields)
+            if self.spark.catalog.tableExists(name):
+                shown = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}["Location"]
+                if not shown.endswith(folder.split(":", 1)[-1]):
+                    self.spark.sql(f"DROP TABLE {name}")  # only the name: the files stay
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(name)
+
+
+def declared_type(field: T.StructField) -> str:
+    """The column's SQL type; text has the width that staging checks."""
+    if field.dataType != T.StringType():
+        return field.dataType.simpleString()
+    return f"varchar({schemas.TEXT_LIMITS.get(field.name, schemas.TEXT_LIMIT)})"
