@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.config import bounded_broadcast
 from starforge.llm import arrow_text
+from starforge.llm.bpe import by_size
 from starforge.llm.components import connected_components, store
 
 # Most frequent n-grams whose counts refine the global order. Any order gives
@@ -38,6 +39,15 @@ SIGNATURE_BITS = 4096
 FIRST_PARTNERS = 4
 
 
+# Bytes of text whose shingles a task holds at a time, or those of one text.
+HELD_BYTES = 8_000_000
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from by_size(batch, HELD_BYTES)
+
+
 def _shingles(text: np.ndarray, size: int) -> np.ndarray:
     return arrow_text.distinct(arrow_text.shingle_hashes(arrow_text.words_of(text), size))
 
@@ -45,15 +55,15 @@ def _shingles(text: np.ndarray, size: int) -> np.ndarray:
 def frequent_shingles(documents: DataFrame, size: int, most: int = ORDER_SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the most frequent shingles in ascending order, and how many documents hold each.
 
-    Shingles are counted first within each batch of rows; those seen once
+    Shingles are counted first within each slice of the rows; those seen once
     there are left out, as they are most of the shingles and none is frequent.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n = arrow_text.repeated([_shingles(text, size) for text in arrow_text.utf8_rows(batch.column(0))])
+        for batch in _slices(batches):
+            found, n = arrow_text.repeated([_shingles(text, size) for text in arrow_text.utf8_rows(batch.column(1))])
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
 
-    counts = (documents.select("text").mapInArrow(count, "shingle long, n long")
+    counts = (documents.select("doc_id", "text").mapInArrow(count, "shingle long, n long")
               .groupBy("shingle").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "shingle").limit(most).toArrow())
     hashes = counts.column("shingle").to_numpy().view(np.uint64)
@@ -69,7 +79,7 @@ def shingle_sets(documents: DataFrame, size: int, percent: int,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = order.value
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for text in arrow_text.utf8_rows(batch.column(1)):
                 held = _shingles(text, size)
@@ -110,7 +120,7 @@ def _may_link(percent: int) -> Column:
 def signatures(documents: DataFrame, size: int) -> DataFrame:
     """Per document its set size and, for each hash value of ``SIGNATURE_BITS``, whether an odd number of shingles has it."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, odd = [], []
             for text in arrow_text.utf8_rows(batch.column(1)):
                 held = _shingles(text, size)
@@ -218,7 +228,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
 def _fragments(documents: DataFrame, size: int) -> DataFrame:
     """The shingles of each document, one row for each vertical fragment that has any."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), arrow_text.utf8_rows(batch.column(1)), strict=True):
                 held = _shingles(text, size)
