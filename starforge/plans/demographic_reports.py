@@ -69,12 +69,17 @@ def foreign_born_share_by_state(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def state_name_conflicts_of(demographics: DataFrame) -> DataFrame:
-    """State codes named in more than one way; ``chosen`` is the name the dimension stores."""
+    """State codes named in more than one way.
+
+    ``chosen`` is the name the dimension stores: none if a row of the code has
+    none, else the first in code-point order.
+    """
     names = (demographics.where(F.col("state_code").isNotNull())
              .groupBy("state_code")
-             .agg(F.array_sort(F.collect_set("state")).alias("names"), F.count(F.lit(1)).alias("rows")))
+             .agg(F.array_sort(F.collect_set("state")).alias("names"), F.count(F.lit(1)).alias("rows"),
+                  F.count("state").alias("named")))
     return (names.where(F.size("names") >= 2)
-            .select("state_code", "names", F.col("names")[0].alias("chosen"), "rows"))
+            .select("state_code", "names", F.when(F.col("named") == F.col("rows"), F.col("names")[0]).alias("chosen"), "rows"))
 
 
 def state_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

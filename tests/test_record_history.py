@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.functions.codes import nan_to_null
 from starforge.operators.versions import current_records
 from starforge.plans import record_history as rh
 from starforge.plans import storage_jobs
+from starforge.plans.demographic_reports import state_name_conflicts_of
 from starforge.sources.star_store import StarStore
 
 
@@ -79,3 +81,18 @@ def test_star_tables_answer_sql_by_name(spark, data_dir):
     assert spark.sql("SELECT visa_type FROM named_star.fact_immigration JOIN named_star.dim_visa USING (visa_id)").collect() == [("B2",)]
     assert spark.sql("DESCRIBE named_star.dim_visa").collect()[1].data_type == "varchar(254)"
     assert kinds["immigration_staging", "country_code"][1] == "bigint" and kinds["fact_immigration", "cicid"][2] > 0
+
+
+def test_stopped_landing_leaves_each_row_once(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    raw = spark.read.schema(schemas.ARRIVALS_SCHEMA).parquet(f"{tables}/arrivals.parquet")
+    archived = storage_jobs.archive_by_extract_file(spark, tables)
+    assert archived.schema == schemas.CLEANED_SCHEMA
+    known = lambda df: df.select("cicid", "src_file", "landed_at", "visatype", "admnum")
+    assert archived.count() == raw.count() and known(archived).exceptAll(known(nan_to_null(raw))).count() == 0
+
+
+def test_state_without_a_name_in_some_row_has_no_chosen_name(spark):
+    rows = [("CA", "B"), ("CA", "A"), ("NY", "N"), ("NY", "M"), ("NY", None), ("TX", "T"), ("TX", None), (None, "X"), (None, "Y")]
+    found = state_name_conflicts_of(spark.createDataFrame(rows, "state_code string, state string")).collect()
+    assert sorted(map(tuple, found)) == [("CA", ["A", "B"], "A", 2), ("NY", ["M", "N"], None, 3)]
