@@ -2,8 +2,9 @@
 
 An entity always gets the same surrogate under the same key, wherever and
 however it is written, so texts stay coherent. Digits stay digits and letters
-stay letters, and a name gets one of the same gender and script.
-Surrogates that meet each other or a real entity are drawn again.
+stay letters, and a name gets one of the same gender and script. Family names
+are replaced on their own, so a person keeps theirs with and without a title
+or given name. Surrogates that meet each other or a real entity are drawn again.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ NATIONAL_PHONE = (r"(?<![\w.,-])(?<!\d )(?:0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}
 # What counts as an entity, in order of precedence. Possessive quantifiers
 # keep the search linear in texts without blanks.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\w)",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
@@ -89,19 +90,35 @@ SYLLABLES = {
     "cyrillic": "ба бе бо да де до фа фе га ха ка ке ла ле ло ма ме мо на не но па ра ре ро са се та те то ва ве",
 }
 
-# Draws after which a surrogate that still meets another is reported as an error.
-MOST_DRAWS = 20
+# Draws after which names and addresses of free length get one more part, so that there are always enough of them.
+DRAWS_PER_LENGTH = 4
+
+# Draws after which numbers of a fixed format count as used up, which is reported as an error.
+MOST_DRAWS = 200
 
 
 def _kind(entity: Column) -> Column:
     return F.coalesce(*(F.when(entity.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()), F.lit("phone"))
 
 
-def _identity(kind: Column, entity: Column) -> Column:
-    """What stays the same however an entity is written."""
-    return (F.when(kind == "email", F.lower(entity)).when(kind.isin("woman", "man"), F.regexp_replace(entity, _TITLE, ""))
-            .when(kind == "iban", F.regexp_replace(entity, " ", ""))
-            .when(kind == "address", entity).otherwise(F.regexp_replace(entity, "[^0-9]", "")))
+def _name_parts(kind: Column, entity: Column) -> Column:
+    """What a name consists of: the given name of a family, then each family name; small words and initials are left out.
+
+    A given name is told apart by the family name beside it, so that different
+    people of a family stay different.
+    """
+    words = F.filter(F.split(F.regexp_replace(entity, _TITLE, ""), " "), lambda w: w.rlike(r"^\p{Lu}['’\p{L}-]*\p{L}"))
+    part = lambda kind, identity, family: F.struct(kind.alias("kind"), identity.alias("identity"), family.alias("family"))
+    return F.transform(words, lambda w, i: F.when((i == 0) & (F.size(words) > 1), part(kind, w, F.get(words, F.lit(1))))
+                       .otherwise(part(F.lit("family"), w, F.lit(""))))
+
+
+def _parts(kind: Column, entity: Column) -> Column:
+    """What is replaced on its own: ``kind``, ``identity``, which stays the same however it is written, and ``family``."""
+    identity = (F.when(kind == "email", F.lower(entity)).when(kind == "iban", F.regexp_replace(entity, " ", ""))
+                .when(kind == "address", entity).otherwise(F.regexp_replace(entity, "[^0-9]", "")))
+    return F.when(kind.isin(*TITLES), _name_parts(kind, entity)).otherwise(
+        F.array(F.struct(kind.alias("kind"), identity.alias("identity"), F.lit("").alias("family"))))
 
 
 def _number(digest: Column, at: int, below: int) -> Column:
@@ -130,61 +147,65 @@ def _with_check_digit(digits: Column) -> Column:
 
 
 def _draw(key: str) -> Column:
-    """The surrogate identity for the columns ``kind``, ``identity`` and ``draws``."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "identity", "draws"), 256)
+    """The surrogate identity for the columns ``kind``, ``identity``, ``family`` and ``draws``."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "identity", "family", "draws"), 256)
     identity, kind = F.col("identity"), F.col("kind")
+    longer = F.floor(F.col("draws") / DRAWS_PER_LENGTH).cast("int")
     script = F.when(identity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
 
-    def name() -> Column:
-        given = F.coalesce(*(F.when((kind == gender) & (script == own), F.get(F.array(*map(F.lit, names.split())), _number(digest, 1, 16)))
-                             for (gender, own), names in NAMES.items()))
-        family = F.coalesce(*(F.when(script == own, F.initcap(F.concat(
-            *(F.get(F.array(*map(F.lit, parts.split())), _number(digest, at, 32)) for at in (9, 17, 25, 33)))))
-            for own, parts in SYLLABLES.items()))
-        return F.when(identity.contains(" "), F.concat_ws(" ", given, family)).otherwise(family)
+    def pick(choices: str, k: Column) -> Column:
+        parts = choices.split()
+        return F.get(F.array(*map(F.lit, parts)), _number(F.sha2(F.concat_ws(":", digest, k), 256), 1, len(parts)))
 
+    given = F.coalesce(*(F.when((kind == gender) & (script == own), F.array_join(
+        F.transform(F.sequence(F.lit(0), longer), lambda k: pick(names, k)), "-")) for (gender, own), names in NAMES.items()))
+    family = F.coalesce(*(F.when(script == own, F.initcap(F.array_join(
+        F.transform(F.sequence(F.lit(0), longer + 3), lambda k: pick(parts, k)), ""))) for own, parts in SYLLABLES.items()))
     ending = F.regexp_extract(identity, r"(\.[^.]+)$", 1)
-    email = F.concat(_spelled(F.substring(identity, F.lit(1), F.length(identity) - F.length(ending)), digest), ending)
+    email = F.concat(F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), longer),
+                     _spelled(F.substring(identity, F.lit(1), F.length(identity) - F.length(ending)), digest), ending)
     address = F.concat_ws(".", *((_number(digest, at, 254) + 1).cast("string") for at in (1, 9, 17, 25)))
     iban = F.concat(F.substring(identity, 1, 2), _spelled(F.substring(identity, F.lit(3), F.length(identity)), digest))
-    return (F.when(kind == "email", email).when(kind == "address", address).when(kind.isin("woman", "man"), name())
-            .when(kind == "iban", iban).otherwise(_spelled(identity, digest)))
+    return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "family", family)
+            .when(kind.isin(*TITLES), given).when(kind == "iban", iban).otherwise(_spelled(identity, digest)))
 
 
-def _written(entity: Column, kind: Column, identity: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the entity: its title, its blanks and its signs."""
+def _written(entity: Column, kind: Column, surrogates: Column) -> Column:
+    """The surrogates of an entity's parts in its format: its title, its blanks and its signs."""
+    surrogate = surrogates[0]
     places = F.transform(F.split(entity, "(?!^)"), lambda c, i: F.when(
         c.rlike("[0-9]") | ((kind == "iban") & c.rlike("[A-Z]")),
         F.substring(surrogate, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), F.when(
             kind == "iban", F.lit("[^A-Z0-9]")).otherwise(F.lit("[^0-9]")), F.lit(""))), F.lit(1))).otherwise(c))
     return (F.when(kind.isin("email", "address"), surrogate)
-            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _TITLE, 1), surrogate))
+            .when(kind.isin("woman", "man"), F.concat(F.regexp_extract(entity, _TITLE, 1), F.array_join(surrogates, " ")))
             .otherwise(F.concat_ws("", places)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """A surrogate for every distinct ``kind`` and ``identity``.
+    """A surrogate for every distinct ``kind``, ``identity`` and ``family``.
 
-    No two entities of a kind share a surrogate, and none is a real entity.
-    Of entities that draw the same, the first in order keeps it and the others
-    draw again, until nothing meets.
+    No two entities of a kind (and family, for given names) share a surrogate,
+    and none is a real entity. Of entities that draw the same, the first in
+    order keeps it and the others draw again, until nothing meets.
     """
     spark = entities.sparkSession
-    real = store(entities.select("kind", "identity").distinct(), spark, "entities")
+    real = store(entities.select("kind", "identity", "family").distinct(), spark, "entities")
+    scope = ["kind", "family", "surrogate"]
     taken, open_ = None, real.withColumn("draws", F.lit(0))
     for _ in range(MOST_DRAWS):
         drawn = open_.withColumn("drawn", _draw(key))
         drawn = drawn.withColumn("surrogate", F.when((F.col("kind") == "card") & F.call_function("luhn_check", F.col("identity")),
                                                      _with_check_digit(F.col("drawn"))).otherwise(F.col("drawn"))).drop("drawn")
-        first = drawn.groupBy("kind", "surrogate").agg(F.min("identity").alias("first"))
-        used = real.select("kind", F.col("identity").alias("surrogate"))
+        first = drawn.groupBy(scope).agg(F.min("identity").alias("first"))
+        used = real.select("kind", "family", F.col("identity").alias("surrogate"))
         if taken is not None:
-            used = used.union(taken.select("kind", "surrogate"))
-        free = first.join(used, ["kind", "surrogate"], "left_anti")
-        judged = store(drawn.join(free, ["kind", "surrogate"], "left"), spark, "drawn-surrogates")
-        kept = judged.where("identity = first").select("kind", "identity", "surrogate")
+            used = used.union(taken.select(scope))
+        free = first.join(used, scope, "left_anti")
+        judged = store(drawn.join(free, scope, "left"), spark, "drawn-surrogates")
+        kept = judged.where("identity = first").select("kind", "identity", "family", "surrogate")
         taken = kept if taken is None else taken.union(kept)
-        open_ = judged.where("first is null or identity <> first").select("kind", "identity", (F.col("draws") + 1).alias("draws"))
+        open_ = judged.where("first is null or identity <> first").select("kind", "identity", "family", (F.col("draws") + 1).alias("draws"))
         if open_.isEmpty():
             return taken
     raise RuntimeError(f"surrogates still meet after {MOST_DRAWS} draws")
@@ -200,15 +221,18 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     found = F.regexp_extract_all("text", F.lit(f"({_ANY})"), F.lit(1))
-    entities = store(texts.select("doc_id", "mark", F.posexplode(found).alias("at", "entity")).distinct()
-                     .withColumn("kind", _kind(F.col("entity")))
-                     .withColumn("identity", _identity(F.col("kind"), F.col("entity"))), spark, "found-entities")
-    written = (entities.join(surrogate_table(entities, key), ["kind", "identity"])
-               .withColumn("written", _written(F.col("entity"), F.col("kind"), F.col("identity"), F.col("surrogate")))
+    entities = (texts.select("doc_id", "mark", F.posexplode(found).alias("at", "entity")).distinct()
+                .withColumn("type", _kind(F.col("entity"))))
+    parts = store(entities.select("*", F.posexplode(_parts(F.col("type"), F.col("entity"))).alias("place", "part"))
+                  .select("doc_id", "mark", "at", "entity", "type", "place", "part.*"), spark, "found-entities")
+    written = (parts.join(surrogate_table(parts, key), ["kind", "identity", "family"])
+               .groupBy("doc_id", "mark", "at", "entity", "type")
+               .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate")))["surrogate"].alias("surrogates"))
+               .withColumn("written", _written(F.col("entity"), F.col("type"), F.col("surrogates")))
                .groupBy("doc_id", "mark").agg(F.array_sort(F.collect_list(F.struct("at", "written"))).alias("written")))
     # The parts of the text between the entities, each followed by the next surrogate.
-    parts = F.transform(F.split("text", _ANY), lambda part, i: F.concat(part, F.coalesce(F.get("written", i)["written"], F.lit(""))))
+    pieces = F.transform(F.split("text", _ANY), lambda part, i: F.concat(part, F.coalesce(F.get("written", i)["written"], F.lit(""))))
     same = texts["doc_id"].eqNullSafe(written["doc_id"]) & (texts["mark"] == written["mark"])
     return (texts.join(written, same, "left")
-            .select(texts["doc_id"], F.when(F.col("written").isNull(), F.col("text")).otherwise(F.concat_ws("", parts)).alias("text"),
+            .select(texts["doc_id"], F.when(F.col("written").isNull(), F.col("text")).otherwise(F.concat_ws("", pieces)).alias("text"),
                     F.coalesce(F.size("written"), F.lit(0)).alias("n_replaced")))
