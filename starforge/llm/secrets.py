@@ -28,17 +28,19 @@ KINDS = [*FORMATS, "random"]
 
 # A string that may be random: long, with a digit and a letter.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}", re.ASCII)
-_MIXED = re.compile(r"[0-9](?=.*[A-Za-z])|[A-Za-z](?=.*[0-9])")
+_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODES = np.full(128, len(ALPHABET), dtype=np.int64)
 _CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _STATES = len(ALPHABET) + 1
 
-# Ordinary samples that set the threshold, at most, and texts that samples are made from.
+# Ordinary samples that set the threshold, at most, and about how many texts samples are made from.
 SAMPLE_ROWS = 40_000
 SAMPLE_TEXTS = 4_000
 
+_HASHES = 2**31
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -70,21 +72,26 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
         counts[int(label), a, b] += n
     logs = np.log(counts / counts.sum(axis=2, keepdims=True))
     model = RandomnessModel(logs[1] - logs[0], 0.0)
-    ordinary = [model.score(r.value) for r in known.where("not is_random").limit(SAMPLE_ROWS).toLocalIterator()]
+    ordinary = [model.score(r.value) for r in
+                known.where("not is_random").orderBy(F.xxhash64("value"), "value").limit(SAMPLE_ROWS).toLocalIterator()]
     if not ordinary or counts[1].sum() < _STATES**2 * 0.1 + 1:
         return RandomnessModel(model.ratios, math.inf)
     return RandomnessModel(model.ratios, max(0.0, float(np.quantile(ordinary, 0.999))))
 
 
 def labelled_samples(documents: DataFrame, most: int = SAMPLE_TEXTS) -> DataFrame:
-    """Training samples from ``most`` texts of a corpus without labels.
+    """Training samples from about ``most`` whole texts of a corpus without labels.
 
-    Digests of the texts in three usual encodings stand for random strings,
-    since a good key can't be told from one. The texts' own long words, alone
-    and joined in pairs as identifiers are, stand for ordinary strings.
+    A hash of the text chooses them, so the choice does not depend on how the
+    corpus is partitioned; a smaller corpus is taken whole. Digests of the
+    texts in three usual encodings stand for random strings, since a good key
+    can't be told from one. The texts' own long words, joined as identifiers
+    are, stand for ordinary strings.
     """
-    texts = (documents.where("length(text) > 40")
-             .select(F.sha2("text", 256).alias("digest"), F.substring("text", 1, 2000).alias("text")).limit(most))
+    long = documents.where("length(text) > 40").select("text")
+    share = min(1.0, most / max(1, long.count()))
+    texts = (long.where(F.pmod(F.xxhash64("text"), F.lit(_HASHES)) < int(share * _HASHES)).distinct()
+             .select(F.sha2("text", 256).alias("digest"), "text"))
     digest = F.col("digest")
     drawn = texts.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.sha2(
         F.concat("digest", k.cast("string")), 256))).alias("digest"))
@@ -92,10 +99,10 @@ def labelled_samples(documents: DataFrame, most: int = SAMPLE_TEXTS) -> DataFram
         F.regexp_replace(F.base64(F.unhex(digest)), "=", ""), F.substring(digest, 1, 40),
         F.upper(F.substring(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""), 1, 24)))).alias("value"))
     words = F.regexp_extract_all(F.col("text"), F.lit("([A-Za-z]{3,})"), 1)
-    joined = F.transform(F.slice(words, 1, 12), lambda w, i: F.concat(w, F.when(i % 3 == 0, "_").when(i % 3 == 1, "-").otherwise(""),
-                                                                      F.coalesce(F.get(words, i + 1), F.lit("name")),
-                                                                      F.when(i % 2 == 0, F.lit("")).otherwise((i * 37 % 100).cast("string"))))
-    ordinary = texts.select(F.explode(joined).alias("value"))
+    joined = F.transform(words, lambda w, i: F.concat(
+        w, F.when(i % 3 == 0, "_").when(i % 3 == 1, "-").otherwise(""), F.coalesce(F.get(words, i + 1), F.lit("name")),
+        F.when(i % 2 == 0, F.lit("")).otherwise((i * 37 % 100).cast("string"))))
+    ordinary = texts.select(F.explode(joined).alias("value")).distinct()
     return (random.withColumn("is_random", F.lit(True))
             .union(ordinary.withColumn("is_random", F.lit(False))))
 
@@ -109,10 +116,12 @@ def find_secrets(text: str, model: RandomnessModel) -> list[tuple[int, str, int]
     found = []
     for kind, (pattern, group, least) in FORMATS.items():
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = list(found)
+    known = iter(sorted((a, b) for a, _, b in found))
+    start, end = next(known, (math.inf, math.inf))
     for m in CANDIDATE.finditer(text):
-        if (all(m.end() <= a or b <= m.start() for a, _, b in known) and _MIXED.search(m[0])
-                and model.score(m[0]) > model.threshold):
+        while end <= m.start():
+            start, end = next(known, (math.inf, math.inf))
+        if m.end() <= start and _LETTER.search(m[0]) and _DIGIT.search(m[0]) and model.score(m[0]) > model.threshold:
             found.append((m.start(), "random", m.end()))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 

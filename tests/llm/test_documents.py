@@ -248,3 +248,46 @@ def test_national_phone_numbers_and_names_without_a_title(spark):
         assert re.fullmatch(r"Ask \w+ \w+, please\.", found[k]) and not set(name.split()) & set(found[k].split()), name
     assert found[len(phones) + len(names):-1] == texts[len(phones) + len(names):-1]
     assert found[-1] == f"Frau {found[len(phones)][4:-9]}"
+
+
+def test_a_person_keeps_the_family_name_and_people_stay_apart(spark):
+    # People made up for the test.
+    texts = ["John Smith came. Mr Smith left. Mr John Smith called, as Mrs Smith did.", "Paul Smith met John Miller.", "Herr Smith"]
+    texts += [f"Mr John {a}{b}on" for a in "BCDFGHKLMNPRSTVW" for b in ("a", "e", "i", "o", "u")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in surrogates.replace_personal_data(rows, "key").orderBy("doc_id").collect()]
+    given, family = re.fullmatch(r"(\S+) (\S+) came\. Mr \2 left\. Mr \1 \2 called, as Mrs \2 did\.", found[0]).groups()
+    brother, other = re.fullmatch(rf"(\S+) {family} met \S+ (\S+)\.", found[1]).groups()
+    assert family != "Smith" and brother != given and other not in (family, "Miller") and found[2] == f"Herr {family}"
+    assert len({text.split()[-1] for text in found[3:]}) == len(found[3:])
+
+
+def test_given_names_never_run_out(spark):
+    entities = [("man", f"N{k}", "Smith") for k in range(400)] + [("email", f"{chr(97 + k)}@b.co", "") for k in range(26)]
+    found = surrogates.surrogate_table(spark.createDataFrame(entities, "kind string, identity string, family string"), "key").collect()
+    assert len(found) == len(entities) == len({(r.kind, r.surrogate) for r in found})
+
+
+def test_very_long_strings_end_soon(spark):
+    # An address and keys made up for the test.
+    address = "ann@" + ".".join(["mail"] * 20_000)
+    replaced = surrogates.replace_personal_data(spark.createDataFrame([(1, f"To {address} now")], "doc_id long, text string"), "key").first()
+    assert replaced.n_replaced == 1 and "ann@mail" not in replaced.text and len(replaced.text) == len(address) + 7
+    model = secrets.RandomnessModel(np.ones((68, 68)), 0.0)
+    assert secrets.find_secrets("a" * 1_000_000, model) == [(0, "hex", 1_000_000)]
+    assert secrets.find_secrets("z" * 1_000_000, model) == []
+    assert len(secrets.find_secrets(f"AKIA{'Q7' * 8} {'z1' * 12} " * 20_000, model)) == 40_000
+
+
+def test_random_strings_are_those_that_touch_no_known_format():
+    # Credentials made up for the test.
+    rng = random.Random(5)
+    parts = ["token=", "secret: ", "AKIA", "Q7Q7Q7Q7Q7Q7Q7", "0123456789abcdef", "zz9-zz9-zz9-zz9-zz9-zz9", " ", ", ", "zzzzzzzzzzzzzzzzzzzzzzzz"]
+    model = secrets.RandomnessModel(np.ones((68, 68)), 0.0)
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=30))
+        found = secrets.find_secrets(text, model)
+        known = [(a, b) for a, kind, b in found if kind != "random"]
+        expected = [m.span() for m in secrets.CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                    and all(m.end() <= a or b <= m.start() for a, b in known)]
+        assert [(a, b) for a, kind, b in found if kind == "random"] == expected
