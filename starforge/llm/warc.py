@@ -1,20 +1,27 @@
 """A Spark data source for WARC archives.
 
 Reading plans one partition per archive file. Each record's headers are
-parsed first; records that the pushed-down filters rule out are skipped by
-their stored length without unpacking the payload.
+parsed first; records that the pushed-down filters rule out are skipped. Files
+written here state the packed length of each record, so skipping does not
+unpack it. Other ``.warc`` and ``.warc.gz`` files in the folder are read too.
 
     warc.register(spark)
     spark.read.format("warc").load(folder).where("record_type = 'response'")
 
+The payload is the whole content of a record, in archives of crawlers with the
+HTTP headers before the page.
+
 Options for reading: ``payload`` (``false`` leaves payloads packed and null).
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import posixpath
+import re
 import struct
 import uuid
 import zlib
@@ -43,7 +50,11 @@ LEAST_REVISIT_BYTES = 1000
 # Size at which a task starts its next archive file.
 FILE_BYTES = 256_000_000
 
-LIST_NAME = "archives.txt"
+# Archives written by Spark tasks, and the lists of those whose write has ended, one for each.
+WRITTEN = re.compile(r"spark-[0-9a-f]{32}\.warc\.gz")
+LISTED = re.compile(r"spark-[0-9a-f]{32}\.list")
+
+SKIP_BYTES = 1 << 20
 
 
 def pack_record(headers: list[tuple[str, str]], payload: bytes) -> bytes:
@@ -58,11 +69,32 @@ def pack_record(headers: list[tuple[str, str]], payload: bytes) -> bytes:
             + struct.pack("<II", zlib.crc32(content), len(content) & 0xFFFFFFFF))
 
 
-def unpack_records(source: pa.NativeFile, wanted, with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+def parse_headers(lines: list[str]) -> dict[str, str]:
+    """Headers by their lower-cased names; a line that starts with a blank continues the one before."""
+    headers: dict[str, str] = {}
+    name = ""
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            headers[name] = f"{headers[name]} {line.strip()}".strip()
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            name = name.strip().lower()
+            headers[name] = value.strip()
+    return headers
+
+
+def unpack_records(source: io.BufferedReader, wanted, with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """Headers and payload of each record for whose headers ``wanted`` is true."""
+    start = source.read(24)
+    source.seek(0)
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:14] == b"sl":
+        return unpack_measured(source, wanted, with_payload)
+    return unpack_any(gzip.GzipFile(fileobj=source) if start[:2] == b"\x1f\x8b" else source, wanted, with_payload)
+
+
+def unpack_measured(source: io.BufferedReader, wanted, with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records that state their packed length."""
     while start := source.read(24):
-        if start[:4] != b"\x1f\x8b\x08\x04" or start[12:14] != b"sl":
-            raise ValueError("the archive's records do not state their length")
         size, _ = struct.unpack("<II", start[16:24])
         packed = source.read(size - 24)
         opener = zlib.decompressobj(-15)
@@ -70,21 +102,48 @@ def unpack_records(source: pa.NativeFile, wanted, with_payload: bool) -> Iterato
         while b"\r\n\r\n" not in content:
             content += opener.decompress(opener.unconsumed_tail, 2048)
         head, _, begun = content.partition(b"\r\n\r\n")
-        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        headers = parse_headers(head.decode().split("\r\n")[1:])
+        if wanted(headers):
+            payload = None
+            if with_payload:
+                payload = (begun + opener.decompress(opener.unconsumed_tail) + opener.flush())[:int(headers["content-length"])]
+            yield headers, payload
+
+
+def unpack_any(source: io.BufferedIOBase, wanted, with_payload: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Records one after another, as the standard has them."""
+    while version := source.readline():
+        if not version.strip():
+            continue
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record starts with {version[:40]!r}")
+        lines = []
+        while (line := source.readline()).strip():
+            lines.append(line.decode("utf-8", "replace").rstrip("\r\n"))
+        headers = parse_headers(lines)
+        left = int(headers["content-length"])
         if wanted(headers):
             payload = None
             if with_payload:
-                payload = (begun + opener.decompress(opener.unconsumed_tail) + opener.flush())[:int(headers["Content-Length"])]
+                payload, left = source.read(left), 0
+                if len(payload) < int(headers["content-length"]):
+                    raise EOFError("the archive ends inside a record")
             yield headers, payload
+        while left:
+            skipped = len(source.read(min(left, SKIP_BYTES)))
+            if not skipped:
+                raise EOFError("the archive ends inside a record")
+            left -= skipped
 
 
 def columns_of(headers: dict[str, str]) -> dict[str, str | None]:
-    """The values of ``HEADER_COLUMNS``; digests as lower-case hexadecimal."""
-    digest = headers.get("WARC-Payload-Digest", "")
-    return {"record_id": headers["WARC-Record-ID"].strip("<>"), "record_type": headers["WARC-Type"],
-            "target_uri": headers.get("WARC-Target-URI"),
-            "refers_to": headers["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in headers else None,
-            "payload_digest": base64.b32decode(digest.removeprefix("sha1:")).hex() if digest else None}
+    """The values of ``HEADER_COLUMNS``; SHA-1 digests as lower-case hexadecimal, others as they are written."""
+    named = lambda name: headers[name].strip("<>") if name in headers else None
+    digest = headers.get("warc-payload-digest")
+    if digest and re.fullmatch("sha1:[A-Za-z2-7]{32}", digest):
+        digest = base64.b32decode(digest[5:].upper()).hex()
+    return {"record_id": named("warc-record-id"), "record_type": headers.get("warc-type"), "target_uri": named("warc-target-uri"),
+            "refers_to": named("warc-refers-to"), "payload_digest": digest}
 
 
 @dataclass
@@ -113,9 +172,12 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         files, root = fs.FileSystem.from_uri(self.folder)
-        with files.open_input_stream(posixpath.join(root, LIST_NAME)) as source:
-            names = source.read().decode().split()
-        return [ArchiveFile(name) for name in names] or [ArchiveFile("")]
+        held = [f.base_name for f in files.get_file_info(fs.FileSelector(root)) if f.type == fs.FileType.File]
+        names = [name for name in held if name.endswith((".warc", ".warc.gz")) and not WRITTEN.fullmatch(name)]
+        for name in filter(LISTED.fullmatch, held):
+            with files.open_input_stream(posixpath.join(root, name)) as source:
+                names += source.read().decode().split()
+        return [ArchiveFile(name) for name in sorted(names)] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if not partition.uri:
@@ -126,9 +188,9 @@ class WarcReader(DataSourceReader):
             held = columns_of(headers)
             return all(held[column] in values for column, values in self.allowed)
 
-        with files.open_input_stream(posixpath.join(root, partition.uri), buffer_size=1 << 20) as source:
-            for headers, payload in unpack_records(source, wanted, self.with_payload):
-                size = headers.get("X-Payload-Length", headers["Content-Length"])
+        with files.open_input_file(posixpath.join(root, partition.uri)) as source:
+            for headers, payload in unpack_records(io.BufferedReader(source, 1 << 20), wanted, self.with_payload):
+                size = headers.get("x-payload-length", headers["content-length"])
                 yield (*columns_of(headers).values(), int(size), payload)
 
 
@@ -150,8 +212,9 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None or out.tell() >= FILE_BYTES:
                     if out is not None:
                         out.close()
-                    names.append(f"{uuid.uuid4().hex}.warc.gz")
-                    out = files.open_output_stream(posixpath.join(root, names[-1]))
+                    names.append(f"spark-{uuid.uuid4().hex}.warc.gz")
+                    # Records are packed already; by the name, Arrow would pack the file once more.
+                    out = files.open_output_stream(posixpath.join(root, names[-1]), compression=None)
                 out.write(self.record(record, date))
         if out is not None:
             out.close()
@@ -173,7 +236,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         files, root = fs.FileSystem.from_uri(self.folder)
         files.create_dir(root)
-        with files.open_output_stream(posixpath.join(root, LIST_NAME)) as out:
+        with files.open_output_stream(posixpath.join(root, f"spark-{uuid.uuid4().hex}.list")) as out:
             out.write("\n".join(name for m in messages if m for name in m.names).encode())
 
 
@@ -189,6 +252,8 @@ class WarcDataSource(DataSource):
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are only added to: write with mode append")
         return WarcWriter(self.options["path"])
 
 
