@@ -18,6 +18,10 @@ from starforge.llm import (bpe, decontamination, exact_dedup, jaccard_join, secr
 # Hosts and paths that are judged by hand.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+# Words in the host names of sites that a corpus is better without; their URLs are the examples that rules are mined from.
+JUNK_WORDS = ("ads", "adult", "bet", "bets", "bonus", "casino", "cheap", "coupon", "dating", "escort", "free", "gambling", "jackpot", "loan", "loans",
+              "lottery", "pills", "poker", "porn", "replica", "sex", "slots", "spam", "viagra", "warez", "win", "xxx")
+
 # Score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
 
@@ -111,14 +115,10 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """URLs of pages that show a labelled document; those of low quality or toxic ones are to be blocked.
-
-    A page shows the document whose number ends its path.
-    """
-    number = F.regexp_extract(url_rules.path_of(F.col("url")), r"(\d{1,18})\D*$", 1)
-    shown = table(spark, tables_dir, "pages").select("url", F.when(number != "", number).cast("long").alias("doc_id"))
-    return (shown.join(table(spark, tables_dir, "labels"), "doc_id")
-            .select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")))
+    """URLs of all pages; those whose host name holds a word of junk sites are to be blocked."""
+    words = "|".join(JUNK_WORDS)
+    return (table(spark, tables_dir, "pages").select("url", url_rules.host_of(F.col("url")).alias("host"))
+            .select("url", F.col("host").rlike(rf"(^|[.-])({words})([.-]|$)").alias("blocked")))
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 FP-growth finds combinations of URL tokens that labelled pages to block have
 in common. Combinations with enough support and confidence become rules,
-looked up by an inverted index from token to rule.
+looked up by an inverted index from token to rule. Tokens that occur in exactly
+the same URLs are mined as one, since their combinations would double with each.
 """
 
 from __future__ import annotations
@@ -62,26 +63,48 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.coalesce(parts, F.array().cast("array<string>"))), lambda x: ~x.endswith("="))
 
 
+def merged_tokens(urls: DataFrame, least: int) -> DataFrame:
+    """``token`` and ``item`` for tokens of at least ``least`` rows; tokens of exactly the same rows share an item.
+
+    Takes ``row`` and ``token``, each pair once. Rows are compared by their
+    number and two sums of their hashes.
+    """
+    sums = [F.sum(F.xxhash64("row", F.lit(k)).cast("decimal(20,0)")).alias(f"sum{k}") for k in (1, 2)]
+    rows = urls.groupBy("token").agg(F.count("*").alias("n"), *sums).where(F.col("n") >= least)
+    items = rows.groupBy("n", "sum1", "sum2").agg(F.min("token").alias("item"))
+    return rows.join(items, ["n", "sum1", "sum2"]).select("token", "item")
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Token combinations that mark URLs to block: ``rule``, ``tokens``, ``confidence``, ``support``.
+    """Token combinations that mark URLs to block: ``rule``, ``parts``, ``confidence``, ``support``.
 
-    Takes ``url`` and ``blocked`` (boolean), rows with a null left out. A rule
-    is dropped if a part of it is a rule already with at least its confidence.
+    A URL matches if it holds a token of each of the ``parts``, arrays of tokens
+    that occurred together only. Takes ``url`` and ``blocked`` (boolean), rows
+    with a null left out; repeated rows count as often as they occur, and an
+    empty table gives no rules. A rule is dropped if a part of it is a rule
+    already with at least its confidence.
     """
-    known = (labelled.where("url is not null and blocked is not null").select("url", "blocked")
-             .orderBy(F.xxhash64("url"), "url", "blocked").limit(SAMPLE_ROWS)
-             .select(F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCK)))
-                              .otherwise(F.array().cast("array<string>"))).alias("items")))
-    total = known.count()
     spark = labelled.sparkSession
-    schema = "rule long, tokens array<string>, confidence double, support double"
+    known = store(labelled.where("url is not null and blocked is not null").select("url", "blocked")
+                  .orderBy(F.xxhash64("url"), "url", "blocked").limit(SAMPLE_ROWS)
+                  .select(F.monotonically_increasing_id().alias("row"), "blocked", url_tokens(F.col("url")).alias("tokens")), spark, "labelled-urls")
+    total = known.count()
     if not total:
-        return spark.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, LEAST_URLS / total), minConfidence=LEAST_CONFIDENCE).fit(known)
+        return spark.createDataFrame([], "rule long, parts array<array<string>>, confidence double, support double")
+    tokens = known.select("row", "blocked", F.explode("tokens").alias("token"))
+    merged = store(merged_tokens(tokens, LEAST_URLS), spark, "merged-tokens")
+    held = tokens.join(bounded_broadcast(merged), "token").groupBy("row", "blocked").agg(F.collect_set("item").alias("items"))
+    labels = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array().cast("array<string>"))
+    # URLs without a frequent token support no rule, so the least support is a share of the others.
+    mined = store(held.select(F.concat("items", labels).alias("items")), spark, "url-items")
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, LEAST_URLS / max(1, mined.count())), minConfidence=LEAST_CONFIDENCE).fit(mined)
     found = (model.associationRules.where(F.col("consequent")[0] == BLOCK)
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
-    return smallest_rules(store(found, spark, "found-rules")).select(
-        F.monotonically_increasing_id().alias("rule"), "tokens", "confidence", "support")
+    rules = smallest_rules(store(found, spark, "found-rules")).withColumn("rule", F.monotonically_increasing_id())
+    together = merged.groupBy("item").agg(F.array_sort(F.collect_set("token")).alias("part"))
+    return store(rules.select("rule", "confidence", "support", F.explode("tokens").alias("item")).join(together, "item")
+                 .groupBy("rule", "confidence", "support").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+                 .select("rule", "parts", "confidence", "support"), spark, "url-rules")
 
 
 def smallest_rules(rules: DataFrame) -> DataFrame:
@@ -104,11 +127,12 @@ def smallest_rules(rules: DataFrame) -> DataFrame:
 
 
 def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``url`` values that hold every token of some rule."""
-    index = rules.select("rule", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    """The distinct ``url`` values that hold a token of every part of some rule."""
+    index = (rules.select("rule", F.size("parts").alias("n"), F.posexplode("parts").alias("part", "tokens"))
+             .select("rule", "n", "part", F.explode("tokens").alias("token")))
     return (urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
             .join(bounded_broadcast(index), "token")
-            .groupBy("url", "rule").agg(F.count("*").alias("held"), F.first("n").alias("n"))
+            .groupBy("url", "rule").agg(F.size(F.collect_set("part")).alias("held"), F.first("n").alias("n"))
             .where("held = n").select("url").distinct())
 
 
