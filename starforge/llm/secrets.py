@@ -98,11 +98,13 @@ def labelled_samples(documents: DataFrame, most: int = SAMPLE_TEXTS) -> DataFram
     random = drawn.select(F.explode(F.array(
         F.regexp_replace(F.base64(F.unhex(digest)), "=", ""), F.substring(digest, 1, 40),
         F.upper(F.substring(F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z0-9]", ""), 1, 24)))).alias("value"))
-    words = F.regexp_extract_all(F.col("text"), F.lit("([A-Za-z]{3,})"), 1)
-    joined = F.transform(words, lambda w, i: F.concat(
-        w, F.when(i % 3 == 0, "_").when(i % 3 == 1, "-").otherwise(""), F.coalesce(F.get(words, i + 1), F.lit("name")),
-        F.when(i % 2 == 0, F.lit("")).otherwise((i * 37 % 100).cast("string"))))
-    ordinary = texts.select(F.explode(joined).alias("value")).distinct()
+    # Columns of their own: an expression that a lambda refers to is computed for every element.
+    words = (texts.select(F.regexp_extract_all("text", F.lit("([A-Za-z]{3,})"), F.lit(1)).alias("words"))
+             .select(F.posexplode(F.arrays_zip("words", F.slice("words", F.lit(2), F.size("words")).alias("next"))).alias("i", "pair"))
+             .select("i", F.col("pair.words").alias("word"), F.coalesce("pair.next", F.lit("name")).alias("next")))
+    i = F.col("i")
+    ordinary = words.select(F.concat("word", F.when(i % 3 == 0, "_").when(i % 3 == 1, "-").otherwise(""), "next",
+                                     F.when(i % 2 == 0, "").otherwise((i * 37 % 100).cast("string"))).alias("value")).distinct()
     return (random.withColumn("is_random", F.lit(True))
             .union(ordinary.withColumn("is_random", F.lit(False))))
 
