@@ -35,8 +35,12 @@ CHUNKS_HELD = 12_000
 # token holds a blank after another character, and no special token has one.
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
-# The split pattern of byte-level tokenizers.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of byte-level tokenizers, for texts cut where a run of blanks
+# leaves its last one to what follows. Their own pattern looks ahead for that, which is slow.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+BLANKS = "\t\n\v\f\r \x85\xa0"
+_BLANKS = re.compile(f"[{BLANKS}]{{2}}")
+_LAST_BLANK = re.compile(f"(?<=[{BLANKS}])(?=[{BLANKS}][^{BLANKS}])")
 
 # Texts that the quick encoder takes: up to this length, and without bytes
 # that start a character from U+0280 on, on whose class libraries may differ.
@@ -97,7 +101,9 @@ class ChunkEncoder:
 
     def _encode(self, text: str, plain: bool) -> np.ndarray:
         if plain and self.quick and len(text) <= QUICK_CHARS and not any(s in text for s in self.special):
-            return self.quick.encode_to_numpy(text)
+            ids = self.quick.encode_ordinary
+            found = [n for piece in _LAST_BLANK.split(text) for n in ids(piece)] if _BLANKS.search(text) else ids(text)
+            return np.array(found, dtype=np.uint32)
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
     def _chunk(self, held: bytes, plain: bool) -> tuple[str, np.ndarray | None, str]:
@@ -142,6 +148,18 @@ class ChunkEncoder:
                 open_end = [last]
         return np.concatenate([*ids, self._encode("".join(open_end), plain)])
 
+    def encode_directly(self, text: np.ndarray) -> np.ndarray:
+        """The ids that ``encode`` gives, without remembering chunks: less work where few passages come twice."""
+        written, plain = text.tobytes().decode(), bool(len(text) == 0 or text.max() <= QUICK_BYTE)
+        ids, start = [], 0
+        while start < len(written):
+            # Long texts are cut before a word.
+            cut = _WORD_START.search(written, start + QUICK_CHARS // 2) if len(written) - start > QUICK_CHARS else None
+            stop = len(written) if cut is None else cut.start()
+            ids.append(self._encode(written[start:stop], plain))
+            start = stop
+        return np.concatenate(ids) if ids else np.empty(0, dtype=np.uint32)
+
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> ChunkEncoder:

@@ -1,21 +1,25 @@
 """Writes token sequences in a shuffled training order as fixed-stride binary shards.
 
-A keyed Feistel permutation assigns every sequence a global slot; numbers
-beyond the last slot are permuted again until they fall inside. Slot ``s``
-lies at a known place of a known shard, so training reads shards from front to
-back and resumes anywhere from a slot number alone.
+A keyed Feistel permutation gives every sequence a place of its own in a range
+far larger than any table, so that the order is known before the sequences are
+counted and they are moved only once. Slots number the places that are taken.
+The order file says how many slots each shard holds, so training reads shards
+from front to back and resumes anywhere from a slot number alone.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import posixpath
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,12 @@ from starforge.llm.components import store
 
 ROUNDS = 4
 
+# Bits of a place in the training order.
+PLACE_BITS = 62
+
+# Shard numbers that each part of the order has for itself.
+SHARDS_PER_PART = 1_000_000
+
 
 def slots(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     """A permutation of 0 to ``total`` - 1, the same for the same key."""
@@ -53,7 +63,7 @@ def token_sequences(documents: DataFrame, definition: str, length: int, end: int
             for rows in bpe.by_size(batch):
                 cut = [(key, k // length, ids[k:k + length]) for key, text in
                        zip(rows.column(0).to_pylist(), arrow_text.utf8_rows(rows.column(1)), strict=True)
-                       for ids in [np.append(encoder.encode(text), end).astype("<u2")] for k in range(0, len(ids), length)]
+                       for ids in [np.append(encoder.encode_directly(text), end).astype("<u2")] for k in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([c[0] for c in cut], pa.int64()), pa.array([c[1] for c in cut], pa.int32()),
                      pa.array([len(c[2]) for c in cut], pa.int32()), pa.array([c[2].tobytes() for c in cut], pa.binary())],
@@ -67,67 +77,65 @@ def write_training_order(sequences: DataFrame, folder: str, key: int, length: in
     """Writes every sequence to its slot in ``folder`` and returns where it went.
 
     Each slot takes ``2 * length`` bytes, filled up with ``end``; a shard holds
-    ``per_shard`` slots. A shard is written under another name and then moved,
-    and a repeated task writes the same bytes, so lost executors do no harm.
+    ``per_shard`` slots, or fewer where a part of the order ends. A shard is
+    written under another name and then moved, and a repeated task writes the
+    same bytes, so lost executors do no harm.
     Returns ``slot``, ``shard``, ``offset`` (in bytes), ``doc_id``, ``part``
     and ``n_tokens``. An empty table gives an empty result and no shard.
     """
     spark = sequences.sparkSession
-    held = store(sequences.withColumn("row", F.monotonically_increasing_id()), spark, "sequences")
-    # Numbers without gaps: rows of the earlier partitions plus the place in the own one.
-    sizes = {r.part: r.n for r in held.groupBy(F.shiftright("row", 33).alias("part")).agg(F.count("*").alias("n")).toLocalIterator()}
-    parts = np.array(sorted(sizes), dtype=np.int64)
-    before = np.concatenate(([0], np.cumsum([sizes[int(p)] for p in parts]))).astype(np.int64)
-    total = int(before[-1])
     stride = 2 * length
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch.column("row").to_numpy()
-            slot = slots(before[np.searchsorted(parts, row >> 33)] + (row & ((1 << 33) - 1)), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(slot // per_shard), *batch.columns[:-1]],
-                                             ["slot", "shard", *batch.schema.names[:-1]])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place = F.pandas_udf(lambda rows: pd.Series(slots(rows.to_numpy(), 1 << PLACE_BITS, key)), "long")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root)
-        shard, out, name = None, None, ""
-
-        def close():
-            if out is not None:
-                out.close()
-                files.move(name, shard_path(root, shard))
-
+        shard, held, out, name = TaskContext.get().partitionId() * SHARDS_PER_PART, 0, None, ""
         for batch in batches:
             filled = np.full((batch.num_rows, length), end, dtype="<u2")
-            numbers = batch.column("shard").to_pylist()
             for i, tokens in enumerate(batch.column("tokens")):
                 ids = np.frombuffer(tokens.as_buffer(), dtype="<u2")
                 filled[i, :len(ids)] = ids
-                if numbers[i] != shard:
-                    close()
-                    shard, name = numbers[i], posixpath.join(root, f".{uuid.uuid4().hex}")
+            start = 0
+            while start < batch.num_rows:
+                if held == per_shard:
+                    out.close()
+                    files.move(name, shard_path(root, shard))
+                    shard, held, out = shard + 1, 0, None
+                if out is None:
+                    name = posixpath.join(root, f".{uuid.uuid4().hex}")
                     out = files.open_output_stream(name)
-                out.write(filled[i].tobytes())
-            offset = pa.array((batch.column("slot").to_numpy() % per_shard) * stride)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], offset, *batch.columns[2:5]],
-                                             ["slot", "shard", "offset", "doc_id", "part", "n_tokens"])
-        close()
-
-    rows = "doc_id long, part int, n_tokens int"
-    shards = -(-total // per_shard)
-    placed = held.mapInArrow(place, f"slot long, shard long, {rows}, tokens binary")
-    written = store(placed.repartitionByRange(max(1, shards), "shard").sortWithinPartitions("slot")
-                    .mapInArrow(write, f"slot long, shard long, offset long, {rows}"), spark, "slots")
+                n = min(per_shard - held, batch.num_rows - start)
+                out.write(filled[start:start + n].tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, shard)), pa.array(np.arange(held, held + n) * stride), *batch.slice(start, n).columns[:3]],
+                    ["shard", "offset", "doc_id", "part", "n_tokens"])
+                start, held = start + n, held + n
+        if out is not None:
+            out.close()
+            files.move(name, shard_path(root, shard))
+
+    placed = (sequences.select("doc_id", "part", "n_tokens", "tokens", F.monotonically_increasing_id().alias("row"))
+              .withColumn("place", place("row")).drop("row"))
+    # Each part of the order takes an equal range of places.
+    part = F.shiftright(F.shiftright("place", PLACE_BITS - 31) * parts, 31).cast("int")
+    written = store(placed.repartitionById(parts, part).sortWithinPartitions("place").drop("place")
+                    .mapInArrow(write, "shard long, offset long, doc_id long, part int, n_tokens int"), spark, "slots")
+
+    sizes = [(r.shard, r.n) for r in written.groupBy("shard").agg(F.count("*").alias("n")).orderBy("shard").collect()]
+    before = list(itertools.accumulate((n for _, n in sizes), initial=0))
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root)
     with files.open_output_stream(posixpath.join(root, "order.json")) as out:
-        out.write(json.dumps({"slots": total, "length": length, "per_shard": per_shard, "end": end, "key": key}).encode())
-    return written
+        out.write(json.dumps({"slots": before[-1], "length": length, "end": end, "key": key, "shards": sizes}).encode())
+    first = spark.createDataFrame([(shard, n) for (shard, _), n in zip(sizes, before, strict=False)], "shard long, first long")
+    return written.join(F.broadcast(first), "shard").select(
+        (F.col("first") + (F.col("offset") / stride).cast("long")).alias("slot"), "shard", "offset", "doc_id", "part", "n_tokens")
 
 
 def shard_path(root: str, shard: int) -> str:
-    return posixpath.join(root, f"shard-{shard:08d}.bin")
+    return posixpath.join(root, f"shard-{shard:012d}.bin")
 
 
 def read_slots(folder: str, first: int, most: int) -> np.ndarray:
@@ -135,12 +143,13 @@ def read_slots(folder: str, first: int, most: int) -> np.ndarray:
     files, root = fs.FileSystem.from_uri(folder)
     with files.open_input_stream(posixpath.join(root, "order.json")) as source:
         order = json.loads(source.read())
-    stride, found, slot = 2 * order["length"], [], first
-    while slot < min(first + most, order["slots"]):
-        shard, at = divmod(slot, order["per_shard"])
-        n = min(order["per_shard"] - at, min(first + most, order["slots"]) - slot)
-        with files.open_input_file(shard_path(root, shard)) as source:
-            source.seek(at * stride)
-            found.append(np.frombuffer(source.read(n * stride), dtype="<u2").reshape(n, order["length"]))
-        slot += n
+    stride, found, first_of_shard = 2 * order["length"], [], 0
+    last = first + most
+    for shard, size in order["shards"]:
+        start, stop = max(first - first_of_shard, 0), min(last - first_of_shard, size)
+        if start < stop:
+            with files.open_input_file(shard_path(root, shard)) as source:
+                source.seek(start * stride)
+                found.append(np.frombuffer(source.read((stop - start) * stride), dtype="<u2").reshape(-1, order["length"]))
+        first_of_shard += size
     return np.concatenate(found) if found else np.empty((0, order["length"]), dtype="<u2")

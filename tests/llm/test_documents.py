@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 import re
 
@@ -12,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starforge.config import checkpoint_root
 from starforge.llm import (bpe, components, decontamination, exact_dedup, jaccard_join, secrets, surrogates, toxicity,
                            training_order)
 
@@ -133,6 +135,28 @@ def test_every_sequence_has_a_slot_and_reads_back(spark, documents, definition,
     assert training_order.write_training_order(empty, f"{folder}-empty", 5, length, end, 100).count() == 0
 
 
+def test_sequences_are_moved_without_a_copy_of_them_first(spark, tmp_path):
+    made_up = [(k, 0, 8, bytes([k % 250, 1] * 8)) for k in range(40_000)]
+    sequences = spark.createDataFrame(made_up, "doc_id long, part int, n_tokens int, tokens binary")
+    kept = set(pathlib.Path(checkpoint_root(spark).removeprefix("file:")).iterdir())
+    placed = training_order.write_training_order(sequences, f"file://{tmp_path}/order", 5, 8, 0, per_shard=3000)
+    new = set(pathlib.Path(checkpoint_root(spark).removeprefix("file:")).iterdir()) - kept
+    assert [folder.name.split("-")[0] for folder in new] == ["slots"]
+    slot = {r.doc_id: r.slot for r in placed.collect()}
+    assert sorted(slot.values()) == list(range(40_000))
+    assert abs(np.corrcoef(list(slot), list(slot.values()))[0, 1]) < 0.05
+    read = training_order.read_slots(f"file://{tmp_path}/order", 0, 40_000)
+    assert all(read[slot[k]].tobytes() == tokens for k, _, _, tokens in made_up)
+
+
+def test_texts_encoded_directly_have_the_same_ids(definition):
+    encoder, tokenizer, rng = bpe.ChunkEncoder(definition), Tokenizer.from_str(definition), random.Random(4)
+    made_up = ["".join(rng.choice(" \n\t\r\x0b\x1c\x85\xa0aB1\u00e9.'s,  ") for _ in range(n)) for n in [*range(300), 50_000]]
+    for text in [*made_up, *(t or "" for t in made_up_texts())]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode_directly(np.frombuffer(text.encode(), np.uint8)).tolist() == ids
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_slots_are_a_permutation(total):
     found = training_order.slots(np.arange(total), total, 9)
