@@ -34,3 +34,13 @@ def test_daily_counts_resume_and_store_each_batch_once(spark, tmp_path):
             found = jobs.stream_daily_arrivals(spark, f"file://{tmp_path}/landing", f"file://{root}").collect()
     assert {tuple(r) for r in found} == {("2016-01-01", 6, 3), ("2016-01-02", 2, 1), ("2016-01-03", 1, 1)}
     assert tables(root) == ["day_cicid_rows"]
+
+
+def test_first_seen_records_resume_and_are_stored_once(spark, tmp_path):
+    root = tmp_path / "job"
+    for name, rows in EXTRACTS.items():
+        land(spark, tmp_path / "landing", name, rows)
+        if name != "a":
+            found = jobs.stream_dedup_arrivals(spark, f"file://{tmp_path}/landing", f"file://{root}").collect()
+    assert sorted((r.cicid, r.src_file) for r in found) == [(1.0, "a"), (2.0, "a"), (3.0, "b"), (4.0, "c"), (9.0, "a")]
+    assert tables(root) == ["first_seen"]
