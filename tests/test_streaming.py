@@ -44,3 +44,12 @@ def test_first_seen_records_resume_and_are_stored_once(spark, tmp_path):
             found = jobs.stream_dedup_arrivals(spark, f"file://{tmp_path}/landing", f"file://{root}").collect()
     assert sorted((r.cicid, r.src_file) for r in found) == [(1.0, "a"), (2.0, "a"), (3.0, "b"), (4.0, "c"), (9.0, "a")]
     assert tables(root) == ["first_seen"]
+
+
+def test_each_row_is_either_clean_or_in_quarantine(spark, tmp_path):
+    land(spark, tmp_path / "landing", "a", [(1.0, 20454.0, "NYC"), (None, 20454.5, "NYC"), (float("nan"), None, "LAX")])
+    land(spark, tmp_path / "landing", "b", [(2.0, 20454.0, "x" * 255), (3.0, 20454.0, None)])
+    clean, quarantine = jobs.stream_quarantine(spark, f"file://{tmp_path}/landing", f"file://{tmp_path}/job")
+    assert sorted(r.cicid for r in clean.collect()) == [1.0, 3.0]
+    assert sorted((r.src_file, r.reasons) for r in quarantine.collect()) == [
+        ("a", ["fractional_day", "null_cicid"]), ("a", ["nan_value", "null_arrival"]), ("b", ["text_too_long"])]
