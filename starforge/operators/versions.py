@@ -3,24 +3,57 @@
 Every operator here groups by record number (``cicid``). Rows are hash
 partitioned on ``cicid`` once; the per-version and per-record aggregates,
 and the joins between them, all reuse that partitioning, so the raw rows
-cross the network a single time. ``cicid`` values repeat only rarely, so no
-key is hot; NULL record numbers are filtered out before the shuffle.
+cross the network a single time. Current versions only move the rows of
+records that were delivered more than once. ``cicid`` values repeat only
+rarely, so no key is hot; NULL record numbers are filtered out before the
+shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.config import stored_once
 from starforge.functions.codes import nan_to_null
 
+# Most repeated keys that are sent to every executor (one number each).
+REPEATED_KEY_LIMIT = 5_000_000
+
 
 def landing_order() -> list:
     """Extract files merge in ascending ``landed_at``, then ``src_file``."""
     return [F.col("landed_at"), F.col("src_file")]
 
 
+def first_of_each(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """The first row of every ``key`` in the given order.
+
+    Most keys have one row, so rows are sorted once, after they moved. A filter
+    on ``row_number`` would sort them before as well, to drop next to nothing.
+    """
+    earlier = F.lag(F.lit(1)).over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_earlier", earlier).where(F.col("_earlier").isNull()).drop("_earlier")
+
+
+def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
+    """(rows whose ``key`` occurs once, all other rows), or None when too many keys repeat.
+
+    Only the keys are shuffled to count them. The repeated ones are stored in
+    the work folder and sent to every executor, so that rows that are alone
+    can stay where they are. Keys are compared by hash: at worst, some rows
+    that are alone are among the others. NULL keys count as a key.
+    """
+    hashed = F.xxhash64(key)
+    repeated = stored_once(rows.groupBy(hashed.alias("_repeated")).agg(F.count(F.lit(1)).alias("n"))
+                           .where(F.col("n") > 1).select("_repeated"), "repeated-keys")
+    if repeated.count() > REPEATED_KEY_LIMIT:
+        return None
+    return (rows.join(F.broadcast(repeated), hashed == F.col("_repeated"), "left_anti"),
+            rows.join(F.broadcast(repeated), hashed == F.col("_repeated"), "left_semi"))
+
+
 def current_records(arrivals: DataFrame) -> DataFrame:
     """The latest version of every record, as if files merged by cicid in landing order.
 
@@ -32,8 +65,11 @@ def current_records(arrivals: DataFrame) -> DataFrame:
     """
     rows = nan_to_null(arrivals.select(*schemas.RAW_COLUMNS, "src_file", "landed_at")).where(F.col("cicid").isNotNull())
     order = [F.col("landed_at").desc(), F.col("src_file").desc()] + [F.col(c).asc_nulls_first() for c in schemas.RAW_COLUMNS]
-    w = Window.partitionBy("cicid").orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    split = split_repeated(rows, "cicid")
+    if split is None:
+        return first_of_each(rows, "cicid", order)
+    once, repeated = split
+    return once.unionByName(first_of_each(repeated, "cicid", order))
 
 
 def _by_record(arrivals: DataFrame, *extra: str) -> DataFrame:
