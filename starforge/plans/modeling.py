@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.config import bounded_broadcast
+from starforge.config import bounded_broadcast, stored_once
 from starforge.plans.arrival_reports import age_band
 from starforge.plans.common import current_cleaned
 
@@ -74,6 +74,10 @@ def forecast_state_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- visa purpose
 
+# Columns that the features below are made of.
+PURPOSE_COLUMNS = ["i94port", "country_code", "i94mode", "i94bir", "gender", "visapost", "airline", "dtaddto", "occup"]
+
+
 def purpose_features(df: DataFrame) -> DataFrame:
     """Categorical features of a record that bear on its visa purpose, one row per feature."""
     stay_kind = (F.when(F.col("dtaddto").isNull(), "none")
@@ -149,4 +153,5 @@ def impute_visa_purpose_of(current: DataFrame) -> DataFrame:
 
 
 def impute_visa_purpose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return impute_visa_purpose_of(current_cleaned(spark, tables_dir))
+    current = current_cleaned(spark, tables_dir).select("cicid", "visatype", "i94visa", *PURPOSE_COLUMNS)
+    return impute_visa_purpose_of(stored_once(current, "purpose-records"))
