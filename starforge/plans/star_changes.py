@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge import schemas
-from starforge.config import bounded_broadcast, new_work_dir
+from starforge.config import bounded_broadcast, new_work_dir, stored_once
 from starforge.operators import star as star_ops
 from starforge.operators.cleaning import clean_arrivals
 from starforge.operators.dimensional import load_dimension, new_rows, one_per_key
@@ -23,6 +23,8 @@ from starforge.sources import landing
 from starforge.sources.tables import Inputs, read_inputs
 
 IDS = ["country_id", "usa_state_id", "date_id", "visa_id"]
+# What dimensions and facts take from a record's current version.
+CORRECTING = ["cicid", "visatype", "usa_states", "country", "string_date", "year", "month", "country_code", "src_file"]
 
 
 def _add_dimension_rows(store: StarStore, staged: DataFrame, landed: tuple[str, ...] = ()) -> None:
@@ -97,7 +99,7 @@ def correct_facts(store: StarStore, current: DataFrame) -> DataFrame:
     before and after and the file that corrected it.
     """
     spark = store.spark
-    usable = current.where(~star_ops.too_long(current))
+    usable = stored_once(current.where(~star_ops.too_long(current)).select(*CORRECTING), "usable-versions")
     _add_dimension_rows(store, usable)
     star = store.star()
     accepted = star_ops.classify(usable, star.dim_usa_state).where(F.col("reason").isNull())

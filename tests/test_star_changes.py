@@ -91,6 +91,20 @@ def test_corrections_reach_the_facts_once(inputs, history):
     assert correct_facts(store, current).count() == 0
 
 
+def test_current_versions_are_worked_out_once_for_a_correction(spark, inputs, history):
+    store, _ = history
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(visa):
+        seen.add(1)
+        return visa
+
+    current = clean_arrivals(current_records(inputs.arrivals), inputs.state_codes, inputs.country_codes).localCheckpoint()
+    correct_facts(store, current.withColumn("visatype", counted.asNondeterministic()("visatype"))).collect()
+    assert seen.value == current.count()
+
+
 def test_withdrawn_file_gives_way_to_the_others(spark, history):
     store, zones = history
     for _ in range(2):
