@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.config import files_side_by_side
+
 LOG_SCHEMA = "version long, part string, folder string"
 
 
@@ -92,7 +94,8 @@ class PartedTable:
         numbers = F.broadcast(self.spark.createDataFrame(list(enumerate(names)), "part int, _name string"))
         fields = self.schema.fieldNames()
         numbered = rows.withColumn("_part", part).join(numbers, F.col("_part") == F.col("_name"))
-        numbered.select(*(F.col(c).cast(self.schema[c].dataType) for c in fields), "part").write.partitionBy("part").parquet(folder)
+        with files_side_by_side(self.spark):
+            numbered.select(*(F.col(c).cast(self.schema[c].dataType) for c in fields), "part").write.partitionBy("part").parquet(folder)
         written = {int(found[1]) for file in self.spark.read.schema(self.schema).parquet(folder).inputFiles()
                    if (found := re.search(r"/part=(\d+)/[^/]*$", file))}
         self.log.switch({name: f"{folder}/part={k}" if k in written else None for k, name in enumerate(names)})

@@ -7,9 +7,12 @@ import io
 import os
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starforge.config import OPEN_FILES
 from starforge.sources import landing, layout
+from starforge.sources.versions import PartedTable
 
 
 def plan_text(df) -> str:
@@ -59,3 +62,19 @@ def test_bucketed_fact_groups_without_exchange(spark):
     assert len(back.inputFiles()) == 8  # one for each bucket
     grouped = back.groupBy("cicid").count()
     assert "Exchange hashpartitioning" not in plan_text(grouped)
+
+
+def test_parts_are_written_without_sorting_all_rows(spark, tmp_path, monkeypatch):
+    setting, used = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kw):
+        used.append(spark.conf.get(setting))
+        return write(self, path, *args, **kw)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.createDataFrame([(k, f"part {k % 3}") for k in range(9)], "n long, name string")
+    table = PartedTable(spark, f"file://{tmp_path}/t", rows.schema)
+    table.replace(rows, F.col("name"), ["part 0", "part 1", "part 2"])
+    assert used[0] == str(OPEN_FILES) and spark.conf.get(setting) == before
+    assert sorted(r.n for r in table.read(["part 1"]).collect()) == [1, 4, 7]
