@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime
 import pathlib
+import threading
+
+from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.operators.versions import first_of_each
 from starforge.streaming import jobs
 
 
@@ -53,3 +57,10 @@ def test_each_row_is_either_clean_or_in_quarantine(spark, tmp_path):
     assert sorted(r.cicid for r in clean.collect()) == [1.0, 3.0]
     assert sorted((r.src_file, r.reasons) for r in quarantine.collect()) == [
         ("a", ["fractional_day", "null_cicid"]), ("a", ["nan_value", "null_arrival"]), ("b", ["text_too_long"])]
+
+
+def test_records_are_sorted_only_after_they_moved(spark):
+    rows = spark.createDataFrame([(1.0, "b"), (1.0, "a"), (2.0, None)], "cicid double, fltno string")
+    first = first_of_each(rows, "cicid", [F.col("fltno")])
+    assert first._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted(map(tuple, first.collect())) == [(1.0, "a"), (2.0, None)]
