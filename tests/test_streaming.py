@@ -64,3 +64,18 @@ def test_records_are_sorted_only_after_they_moved(spark):
     first = first_of_each(rows, "cicid", [F.col("fltno")])
     assert first._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     assert sorted(map(tuple, first.collect())) == [(1.0, "a"), (2.0, None)]
+
+
+def test_windows_keep_their_state_in_few_partitions(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        for name, rows in EXTRACTS.items():
+            land(spark, tmp_path / "landing", name, rows)
+        found = jobs.stream_windowed_port_counts(spark, f"file://{tmp_path}/landing", f"file://{tmp_path}/job").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, found)) == [("BOS", "2016-01-01", 2), ("LAX", "2016-01-01", 1), ("MIA", "2016-01-01", 1), ("MIA", "2016-01-02", 1),
+                                         ("MIA", "2016-01-03", 1), ("NYC", "2016-01-01", 2), ("NYC", "2016-01-02", 1)]
+    assert len([p for p in (tmp_path / "job/_checkpoint/state/0").iterdir() if p.name.isdigit()]) == jobs.WINDOW_STATE_PARTITIONS
