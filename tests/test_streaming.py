@@ -79,3 +79,17 @@ def test_windows_keep_their_state_in_few_partitions(spark, tmp_path):
     assert sorted(map(tuple, found)) == [("BOS", "2016-01-01", 2), ("LAX", "2016-01-01", 1), ("MIA", "2016-01-01", 1), ("MIA", "2016-01-02", 1),
                                          ("MIA", "2016-01-03", 1), ("NYC", "2016-01-01", 2), ("NYC", "2016-01-02", 1)]
     assert len([p for p in (tmp_path / "job/_checkpoint/state/0").iterdir() if p.name.isdigit()]) == jobs.WINDOW_STATE_PARTITIONS
+
+
+def test_a_batch_writes_its_outputs_side_by_side(spark, tmp_path, monkeypatch):
+    together, write = threading.Barrier(3, timeout=60), jobs.write_batch_partition
+
+    def wait_for_the_others(*args) -> None:
+        together.wait()
+        write(*args)
+
+    monkeypatch.setattr(jobs, "write_batch_partition", wait_for_the_others)
+    land(spark, tmp_path / "landing", "a", [(1.0, 20454.0, "NYC"), (2.0, 20554.0, "NYC")])
+    land(spark, tmp_path / "landing", "b", [(3.0, 20454.0, "NYC"), (4.0, 20514.0, "NYC"), (5.0, None, "NYC")])
+    late = jobs.stream_late_rows(spark, f"file://{tmp_path}/landing", f"file://{tmp_path}/job").collect()
+    assert [tuple(r) for r in late] == [(3.0, "b", "2016-01-01", "2016-03-01")]
