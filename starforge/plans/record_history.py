@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starforge import schemas
 from starforge.config import new_work_dir
 from starforge.functions.codes import nan_to_null
-from starforge.operators.versions import current_records
+from starforge.operators.versions import current_records, split_repeated
 from starforge.sources.tables import read_inputs
 from starforge.sources.versions import PartedTable
 
@@ -65,21 +65,28 @@ def merge_history(table: PartedTable, arrivals: DataFrame) -> None:
     parts = _parts_of(known)
     held = table.read(parts)
     # The open period of each record and the versions delivered since, side by side.
-    delivered = (known.groupBy("cicid", F.col("landed_at").alias("valid_from"), "src_file").agg(F.min(F.struct(*raw)).alias("version"))
-                 .withColumn("version_no", F.lit(None).cast("int")))
+    delivered = known.select("cicid", F.col("landed_at").alias("valid_from"), "src_file", F.struct(*raw).alias("version"),
+                             F.lit(None).cast("int").alias("version_no"))
     open_now = held.where(F.col("valid_to").isNull()).select("cicid", "valid_from", "src_file", F.struct(*raw).alias("version"), "version_no")
+    # A record with a single row has one period, which opens or stays as it is; only the others have to meet.
+    rows = open_now.unionByName(delivered)
+    alone, several = split_repeated(rows, "cicid") or (rows.limit(0), rows)
+    opened = F.col("version_no").isNotNull()
+    smallest = several.where(~opened).groupBy("cicid", "valid_from", "src_file", "version_no").agg(F.min("version").alias("version"))
     record = Window.partitionBy("cicid")
     in_order = record.orderBy("valid_from", "src_file", F.col("version_no").isNull())
-    since = F.max(F.when(F.col("version_no").isNotNull(), F.struct("valid_from", "src_file"))).over(record)
-    steps = (open_now.unionByName(delivered).withColumn("since", since)
-             .where(F.col("version_no").isNotNull() | F.col("since").isNull() | (F.struct("valid_from", "src_file") > F.col("since")))
+    since = F.max(F.when(opened, F.struct("valid_from", "src_file"))).over(record)
+    steps = (several.where(opened).unionByName(smallest).withColumn("since", since)
+             .where(opened | F.col("since").isNull() | (F.struct("valid_from", "src_file") > F.col("since")))
              .withColumn("before", F.lag("version").over(in_order))
              .where(F.col("before").isNull() | ~F.col("version").eqNullSafe(F.col("before"))))
     first = F.coalesce(F.max("version_no").over(record), F.lit(1))
-    periods = steps.select(
-        "cicid", (first + F.row_number().over(in_order) - 1).alias("version_no"), *(F.col(f"version.{c}").alias(c) for c in raw[1:]),
-        "src_file", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
-    table.replace(held.where(F.col("valid_to").isNotNull()).unionByName(periods), _part(), parts)
+    columns = [*(F.col(f"version.{c}").alias(c) for c in raw[1:]), "src_file", "valid_from"]
+    periods = steps.select("cicid", (first + F.row_number().over(in_order) - 1).alias("version_no"), *columns,
+                           F.lead("valid_from").over(in_order).alias("valid_to"))
+    single = alone.select("cicid", F.coalesce("version_no", F.lit(1)).alias("version_no"), *columns,
+                          F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    table.replace(held.where(F.col("valid_to").isNotNull()).unionByName(periods).unionByName(single), _part(), parts)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
