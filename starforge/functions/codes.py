@@ -18,9 +18,13 @@ def double_to_long(c: Column | str) -> Column:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN with NULL in every double column, keeping column order."""
+    """Replace NaN with NULL in every double column, keeping column order.
+
+    ``nanvl`` makes shorter code than a condition for each column. Past a certain
+    length the JVM doesn't compile the code of a stage, which then runs far slower.
+    """
     return df.select(*[
-        (F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name)
+        (F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name)
          if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name))
         for f in df.schema.fields
     ])

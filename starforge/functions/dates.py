@@ -18,8 +18,7 @@ def _col(c: Column | str) -> Column:
 
 def not_nan(c: Column | str) -> Column:
     """NaN becomes NULL; other values pass through."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
 def _whole_days(c: Column | str) -> Column:
@@ -39,8 +38,8 @@ def sas_days_to_timestamp(c: Column | str) -> Column:
 
 
 def date_to_string(c: Column | str) -> Column:
-    """Render a timestamp as its ``yyyy-MM-dd`` day."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    """Render a timestamp as its ``yyyy-MM-dd`` day; quicker than a format with a pattern, which looks at the time zone."""
+    return _col(c).cast("date").cast("string")
 
 
 def sas_whole_day(c: Column | str) -> Column:

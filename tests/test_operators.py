@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
+import tempfile
 
 from pyspark.sql import functions as F
 
+from starforge import schemas
 from starforge.functions.codes import double_to_long, number_text
 from starforge.functions.dates import date_to_string, parse_mmddyyyy, sas_days_to_timestamp
+from starforge.operators.cleaning import clean_arrivals
 from starforge.operators.dimensional import new_rows, surrogate_keys
 from starforge.operators.sketches import count_min_sketch, sketch_estimates
+from starforge.operators.star import split_staging
 from starforge.plans.arrival_reports import sample_by_stratum
 from starforge.plans.demographic_reports import race_population_by_state_of
 
@@ -121,3 +126,24 @@ def test_visitors_are_present_from_arrival_through_departure(spark):
     current = spark.createDataFrame(rows, "usa_states string, arrdate double, depdate double")
     found = {(r.usa_states, str(r.day), r.present) for r in visitors_present_by_day_of(current, last="2016-01-03").collect()}
     assert found == {("TX", "2016-01-01", 2), ("TX", "2016-01-02", 2), ("TX", "2016-01-03", 1), ("NY", "2016-01-03", 1)}
+
+
+def test_days_as_text_at_the_ends_of_the_calendar(spark):
+    days = spark.createDataFrame([(-99_999_999.0,), (-800_000.0,), (-0.25,), (20454.75,), (3_000_000.0,), (99_999_999.0,)], "d double")
+    ts = days.select(sas_days_to_timestamp("d").alias("ts"))
+    assert [r[0] for r in ts.select(date_to_string("ts")).collect()] == [r[0] for r in ts.select(F.date_format("ts", "yyyy-MM-dd")).collect()]
+
+
+def test_cleaned_rows_are_staged_by_code_that_the_jvm_compiles(spark, capsys):
+    """The JVM only interprets methods of 8,000 bytes or more."""
+    empty = [spark.createDataFrame([], s) for s in (schemas.ARRIVALS_SCHEMA, schemas.STATE_CODES_SCHEMA, schemas.COUNTRY_CODES_SCHEMA)]
+    folder = tempfile.mkdtemp(prefix="arrivals-") + "/t"
+    empty[0].write.parquet(folder)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged, _ = split_staging(clean_arrivals(spark.read.schema(schemas.ARRIVALS_SCHEMA).parquet(folder), *(F.broadcast(e) for e in empty[1:])))
+        staged.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000, sizes
